@@ -314,3 +314,28 @@ def current_state(dimension: DataFrame, snapshots: DataFrame) -> DataFrame:
     return dim.join(snap, "snapshot_id", "inner").select(
         *KEY, "address_city", "property_type", "snapshot_id", "snapshot_ts", "status", "price", "details_jsonb"
     )
+
+
+def pack_descriptions(snapshots: DataFrame) -> DataFrame:
+    """Export form: non-empty descriptions packed, with ``description_is_compressed``."""
+    from ..functions.codec import pack_description
+
+    desc = F.get_json_object("details_jsonb", "$.description")
+    packed = F.coalesce(desc != "", F.lit(False))
+    return snapshots.select(
+        "snapshot_id",
+        F.when(packed, pack_description(desc)).otherwise(desc).alias("description"),
+        packed.alias("description_is_compressed"),
+    )
+
+
+def unpack_descriptions(packed: DataFrame) -> DataFrame:
+    """Import form: packed descriptions restored to text, plain ones unchanged."""
+    from ..functions.codec import unpack_description
+
+    return packed.select(
+        "snapshot_id",
+        F.when(F.col("description_is_compressed"), unpack_description(F.col("description")))
+        .otherwise(F.col("description"))
+        .alias("description"),
+    )

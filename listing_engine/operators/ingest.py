@@ -58,25 +58,42 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def explode_hits(responses: DataFrame) -> DataFrame:
-    """One row per hit of the first response of ``ok`` captures.
+def explode_parsed_hits(responses: DataFrame) -> DataFrame:
+    """Hits of ok captures with ``_v``, the hit's ``_source`` parsed as VARIANT.
 
-    ``hit_pos`` is the 0-based place in the array, counted before hits without
-    ``_source`` are skipped; ``source`` is that object as compact JSON text.
+    The parse happens inside the generator, so ``_v`` is a real column: the
+    many checks and field reads that follow share one parse per hit instead
+    of having the parse copied into each of them.
     """
     if "label" not in responses.columns:
         responses = classify_responses(responses)
-    ok = responses.where(F.col("label") == LABEL_OK)
-    inner = F.get(F.col("decoded.responses"), 0)["hits"]["hits"]
-    exploded = ok.select(
-        "run_id", "seq", "offering_type", "captured_at", F.posexplode(inner).alias("hit_pos", "hit")
+    # Generate only for ok captures rather than filtering first: a filter would
+    # be pushed below the decoding and parse every body once more.
+    inner = F.when(F.col("label") == LABEL_OK, F.get(F.col("decoded.responses"), 0)["hits"]["hits"])
+    parsed = F.transform(
+        inner,
+        lambda h: F.struct(
+            h["_id"].alias("_id"), h["_source"].alias("_source"), F.try_parse_json(h["_source"]).alias("_v")
+        ),
+    )
+    exploded = responses.select(
+        "run_id", "seq", "offering_type", "captured_at", F.posexplode(parsed).alias("hit_pos", "hit")
     )
     return exploded.where(F.col("hit._source").isNotNull()).select(
         "run_id", "seq", "offering_type", "captured_at", F.col("hit_pos").cast("int"),
-        F.col("hit._id").alias("hit_id"), F.col("hit._source").alias("source"),
+        F.col("hit._id").alias("hit_id"), F.col("hit._source").alias("source"), F.col("hit._v").alias("_v"),
     )
 
 
+def explode_hits(responses: DataFrame) -> DataFrame:
+    """One row per hit of the first response of ``ok`` captures.
+
+    ``hit_pos`` is the 0-based place in the array, counted before hits without
+    ``_source`` are skipped; ``source`` is that object as compact JSON text.
+    """
+    return explode_parsed_hits(responses).drop("_v")
+
+
 # ---------------------------------------------------------------- validation
 # Checks are SQL snippets over a VARIANT expression X; `_v` is the parsed hit.
 
@@ -105,16 +122,21 @@ def _bool_ok(x: str) -> str:
 def _array_ok(elem) -> callable:
     def check(x: str) -> str:
         return (
-            f"(schema_of_variant({x}) rlike '^ARRAY' AND forall(try_variant_get({x}, '$', 'array<variant>'), "
-            f"e -> e IS NOT NULL AND NOT is_variant_null(e) AND {elem('e')}))"
+            f"coalesce(forall(try_variant_get({x}, '$', 'array<variant>'), "
+            f"e -> e IS NOT NULL AND NOT is_variant_null(e) AND {elem('e')}), false)"
         )
     return check
 
 
+def _is_object(x: str) -> str:
+    """Cheap object test: the cast to an empty struct succeeds only for objects."""
+    return f"(try_variant_get({x}, '$', 'struct<>') IS NOT NULL)"
+
+
 def _object_ok(fields: dict) -> callable:
     """``fields``: sub-key -> (check, nullable).  Missing sub-keys take defaults."""
     def check(x: str) -> str:
-        parts = [f"schema_of_variant({x}) rlike '^OBJECT'"]
+        parts = [_is_object(x)]
         for key, (sub, nullable) in fields.items():
             y = f"variant_get({x}, '$.{key}')"
             null_ok = f" OR is_variant_null({y})" if nullable else ""
@@ -198,7 +220,7 @@ def validate_hits(hits: DataFrame) -> DataFrame:
     a text field counts as text.
     """
     parsed = hits if "_v" in hits.columns else parse_hits(hits)
-    not_object = F.coalesce(~F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(True))
+    not_object = F.coalesce(~F.expr(_is_object("_v")), F.lit(True))
     flags = [F.when(not_object | ~_field_ok(n, c, o), F.lit(n)) for n, c, o in HIT_FIELDS]
     errors = F.filter(F.array(*flags), lambda e: e.isNotNull())
     return parsed.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
@@ -373,7 +395,7 @@ def load_listing_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     One narrow stage: decode, explode, validate, conform, flatten.  Repeats
     are kept.
     """
-    hits = validate_hits(parse_hits(explode_hits(responses)))
+    hits = validate_hits(explode_parsed_hits(responses))
     rejected = hits.where(~F.col("valid")).select("run_id", "seq", "offering_type", "hit_pos", "hit_id", "errors")
     listings = flatten_any(conform_listings(hits.where(F.col("valid"))))
     return listings, rejected

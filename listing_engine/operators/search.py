@@ -291,5 +291,5 @@ def expand_pages(totals: DataFrame, start: int = 1, end: int | None = None, size
     pages = F.ceil(F.col("total") / F.lit(size))
     last = pages if end is None else F.least(pages, F.lit(end - 1))
     last = F.greatest(last, F.lit(start))
-    out = totals.withColumn("page", F.explode(F.sequence(F.lit(start).cast("bigint"), last.cast("bigint"))).cast("int"))
+    out = totals.withColumn("page", F.explode(F.sequence(F.lit(start), last.cast("int"))))
     return out.withColumn("offset", ((F.col("page") - 1) * size).cast("int"))

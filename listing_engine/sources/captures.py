@@ -14,10 +14,18 @@ from ..schemas import PAGES_DDL, RESPONSE_BODY_DDL, RESPONSES_DDL
 
 
 def decode_responses(captures: DataFrame) -> DataFrame:
-    """Add ``body_ok`` (the body is a JSON object) and ``decoded``."""
-    body_ok = F.coalesce(F.expr("schema_of_variant(try_parse_json(body))").startswith("OBJECT"), F.lit(False))
-    decoded = F.when(body_ok, F.from_json(F.col("body"), RESPONSE_BODY_DDL))
-    return captures.withColumn("body_ok", body_ok).withColumn("decoded", decoded)
+    """Add ``body_ok`` (the body is a JSON object) and ``decoded``.
+
+    The body is parsed once: a body that is not a JSON object (truncated,
+    empty, an array) lands in the corrupt-record field instead.
+    """
+    parsed = F.from_json(
+        F.col("body"), RESPONSE_BODY_DDL + ", _corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt"}
+    )
+    with_parsed = captures.withColumn("_parsed", parsed)
+    body_ok = F.col("_parsed").isNotNull() & F.col("_parsed._corrupt").isNull()
+    decoded = F.when(body_ok, F.struct(F.col("_parsed.responses").alias("responses")))
+    return with_parsed.withColumn("body_ok", body_ok).withColumn("decoded", decoded).drop("_parsed")
 
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
