@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType
 
 from .numbers import plain_number_text
 from .text import col_of
@@ -32,7 +32,10 @@ def json_value(c, data_type: DataType, as_text: bool = False) -> Column:
     becomes a JSON string (``"1500.0"``, ``"true"``).  NULL gives ``null``.
     """
     c = col_of(c)
-    if isinstance(data_type, NumericType):
+    if isinstance(data_type, IntegralType):
+        text = c.cast("string")
+        rendered = json_string(text) if as_text else text
+    elif isinstance(data_type, NumericType):
         text = plain_number_text(c)
         rendered = json_string(text) if as_text else F.coalesce(text, F.lit("null"))
     elif isinstance(data_type, BooleanType):

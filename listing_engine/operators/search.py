@@ -237,7 +237,7 @@ def facet_counts(df: DataFrame, spec: SearchSpec, facets: Sequence[str]) -> Data
 def result_order(publish_date: str = "publish_date") -> list[Column]:
     """Newest first (unparseable dates last), then listing id, then arrival."""
     ts = F.col(publish_date).try_cast("timestamp")
-    return [ts.desc_nulls_last(), F.col("listing_id").asc(), F.col("seq").asc()]
+    return [ts.desc_nulls_last(), F.col("listing_id").asc_nulls_last(), F.col("seq").asc_nulls_last()]
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

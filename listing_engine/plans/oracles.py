@@ -1,8 +1,189 @@
-"""Reference SQL (DuckDB dialect) for reports whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect) for the reports plain SQL can state.
 
-Each statement reads the stored tables as views named after them and must
-return the same rows as the report of the same name; the tests compare the
-two.
+Each statement reads the stored tables as views named after them and returns
+the same rows as the report of the same name; the tests compare the two.
+Times are compared in UTC.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from ..schemas import DETAIL_DOCUMENT_FIELDS
+
+LISTING_OBS = "(SELECT * FROM observations WHERE property_type IS NOT NULL)"
+DISTINCT_LISTING_OBS = "(SELECT DISTINCT * FROM observations WHERE property_type IS NOT NULL)"
+
+PERIOD_CASE = """CASE WHEN construction_year IS NULL THEN 'unknown'
+  WHEN construction_year <= 1905 THEN 'before_1906'
+  WHEN construction_year <= 1930 THEN 'from_1906_to_1930'
+  WHEN construction_year <= 1944 THEN 'from_1931_to_1944'
+  WHEN construction_year <= 1959 THEN 'from_1945_to_1959'
+  WHEN construction_year <= 1970 THEN 'from_1960_to_1970'
+  WHEN construction_year <= 1980 THEN 'from_1971_to_1980'
+  WHEN construction_year <= 1990 THEN 'from_1981_to_1990'
+  WHEN construction_year <= 2000 THEN 'from_1991_to_2000'
+  WHEN construction_year <= 2010 THEN 'from_2001_to_2010'
+  WHEN construction_year <= 2020 THEN 'from_2011_to_2020'
+  ELSE 'after_2020' END"""
+
+STANDARD_SEARCH_WHERE = """offering_type = 'rent'
+  AND replace(lower(address_city), ' ', '-') = 'amstelveer'
+  AND rent_price BETWEEN 1000 AND 2500
+  AND energy_label IN ('A', 'B', 'C')
+  AND property_type IN ('apartment', 'house')
+  AND type = 'single'"""
+
+SEARCH_SQL = f"""SELECT listing_id, offering_type, seq, address_city, rent_price, energy_label, property_type, type
+FROM {DISTINCT_LISTING_OBS} WHERE {STANDARD_SEARCH_WHERE}"""
+
+SORTED_SQL = f"""SELECT listing_id, offering_type, seq, publish_date,
+  row_number() OVER (ORDER BY TRY_CAST(publish_date AS TIMESTAMP) DESC NULLS LAST, listing_id NULLS LAST, seq NULLS LAST) AS rank
+FROM {DISTINCT_LISTING_OBS} WHERE {STANDARD_SEARCH_WHERE}"""
+
+FACET_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS facet, CAST({f} AS VARCHAR) AS value, count(*) AS count FROM {DISTINCT_LISTING_OBS} "
+    f"WHERE {STANDARD_SEARCH_WHERE} AND {f} IS NOT NULL GROUP BY {f}"
+    for f in ["property_type", "energy_label", "zoning", "construction_type", "type", "status"]
+)
+
+LATEST_SNAPSHOT_SQL = """SELECT offering_type, snapshot_id, listing_id, version, snapshot_ts, row_hash, status, price, details_jsonb
+FROM (SELECT *, row_number() OVER (PARTITION BY offering_type, listing_id
+        ORDER BY snapshot_ts DESC, version DESC, snapshot_id DESC) AS rn FROM snapshot_history) WHERE rn = 1"""
+
+CURRENT_STATUS = """(SELECT d.offering_type, d.listing_id, s.status FROM listing_dim d
+  JOIN snapshot_history s ON s.snapshot_id = d.current_snapshot_id)"""
+
+ACTIVE = "(lower(status) LIKE '%available%' OR lower(status) LIKE '%beschikbaar%')"
+
+ENQUEUE_SQL = f"""SELECT offering_type, listing_id, next_update_ts FROM refresh_queue
+UNION ALL
+SELECT DISTINCT c.offering_type, c.listing_id, TIMESTAMPTZ '2024-02-07 00:00:00+00' AS next_update_ts
+FROM {CURRENT_STATUS} c WHERE {ACTIVE}
+  AND NOT EXISTS (SELECT 1 FROM refresh_queue q WHERE q.offering_type = c.offering_type AND q.listing_id = c.listing_id)"""
+
+EVICT_SQL = f"""SELECT q.offering_type, q.listing_id, q.next_update_ts FROM refresh_queue q
+WHERE NOT EXISTS (SELECT 1 FROM {CURRENT_STATUS} c WHERE c.offering_type = q.offering_type
+  AND c.listing_id = q.listing_id AND c.status IS NOT NULL AND NOT {ACTIVE})"""
+
+MAINTAIN_SQL = f"""SELECT q.* FROM ({ENQUEUE_SQL}) q
+WHERE NOT EXISTS (SELECT 1 FROM {CURRENT_STATUS} c WHERE c.offering_type = q.offering_type
+  AND c.listing_id = q.listing_id AND c.status IS NOT NULL AND NOT {ACTIVE})"""
+
+CLAIM_SQL = """SELECT offering_type, listing_id, next_update_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY offering_type ORDER BY next_update_ts, listing_id) AS rn
+  FROM refresh_queue WHERE next_update_ts <= TIMESTAMPTZ '2024-01-31 00:00:00+00') WHERE rn <= 100"""
+
+CLASSIFY_SQL = """WITH p AS (
+  SELECT run_id, seq, offering_type,
+    CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS j
+  FROM search_responses),
+l AS (
+  SELECT *, CASE
+    WHEN j IS NULL OR coalesce(json_type(j, '$.responses'), 'NULL') <> 'ARRAY'
+         OR json_array_length(j, '$.responses') = 0 THEN 'invalid'
+    WHEN coalesce(json_type(j, '$.responses[0].hits'), 'NULL') <> 'OBJECT' THEN 'pagination_limit'
+    WHEN coalesce(json_type(j, '$.responses[0].hits.total.value'), 'NULL') = 'NULL' THEN 'invalid'
+    WHEN coalesce(json_type(j, '$.responses[0].hits.hits'), 'NULL') <> 'ARRAY'
+         OR json_array_length(j, '$.responses[0].hits.hits') = 0 THEN 'no_hits'
+    ELSE 'ok' END AS label
+  FROM p)
+SELECT run_id, seq, offering_type, label,
+  CASE WHEN label IN ('ok', 'no_hits') THEN CAST(json_extract(j, '$.responses[0].hits.total.value') AS BIGINT) ELSE 0 END AS total,
+  CASE WHEN label IN ('ok', 'no_hits') THEN json_extract_string(j, '$.responses[0].hits.total.relation') ELSE 'eq' END AS relation,
+  CASE WHEN label = 'ok' THEN CAST(json_array_length(j, '$.responses[0].hits.hits') AS INTEGER) ELSE 0 END AS n_hits
+FROM l"""
+
+BACKFILL_LISTINGS_SQL = """WITH g AS (
+  SELECT offering_type, property_id, property_type, address_street, address_number, address_suffix,
+    address_postal_code, address_city, address_province, address_country,
+    min(created_at) AS f, max(created_at) AS l, min(record_id) AS r
+  FROM legacy_listings
+  GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY offering_type, property_id ORDER BY f, r) AS rn FROM g)
+SELECT offering_type, property_id AS listing_id, property_type, address_street, address_number, address_suffix,
+  address_postal_code, address_city, address_province, address_country,
+  timezone('UTC', f) AS first_seen_at, timezone('UTC', l) AS last_seen_at
+FROM b WHERE rn = 1"""
+
+VALID_OBS = "(SELECT * FROM observations WHERE listing_id IS NOT NULL AND listing_id <> 0)"
+
+
+def _doc_value(field: str) -> str:
+    return f"CASE WHEN {field} IS NULL THEN NULL ELSE CAST({field} AS VARCHAR) END"
+
+
+# The state digest: SHA-256 of {"details":{...all values as text...},"price":"...","status":"..."}.
+HASH_EXPR = (
+    "sha256(CAST(to_json(struct_pack(details := struct_pack("
+    + ", ".join(f"{f} := {_doc_value(f)}" for f in DETAIL_DOCUMENT_FIELDS)
+    + "), price := CAST(TRY_CAST(coalesce(rent_price, asking_price, price) AS DECIMAL(10,2)) AS VARCHAR), "
+    "status := status)) AS VARCHAR))"
+)
+
+HASH_ROWS_SQL = f"SELECT listing_id, offering_type, seq, {HASH_EXPR} AS row_hash FROM {VALID_OBS}"
+
+DETECT_CHANGES_APPEND_SQL = f"""WITH h AS (
+  SELECT DISTINCT o.*, {HASH_EXPR} AS row_hash FROM {VALID_OBS} o),
+p AS (
+  SELECT h.*, max(observed_at) OVER (PARTITION BY offering_type, listing_id ORDER BY seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_at
+  FROM h),
+k AS (
+  SELECT p.* FROM p LEFT JOIN listing_dim d USING (offering_type, listing_id)
+  WHERE NOT coalesce(p.observed_at < p.prior_at, false)
+    AND NOT coalesce(p.observed_at < d.last_seen_at OR (p.observed_at = d.last_seen_at AND p.seq <= d.last_seq), false)),
+s AS (SELECT offering_type, listing_id, row_hash AS stored_hash FROM ({LATEST_SNAPSHOT_SQL}))
+SELECT offering_type, listing_id, observed_at, seq, row_hash,
+  CASE WHEN prev IS NULL THEN 'new' WHEN prev <> row_hash THEN 'changed' ELSE 'unchanged' END AS change
+FROM (SELECT k.offering_type, k.listing_id, k.observed_at, k.seq, k.row_hash,
+        coalesce(lag(k.row_hash) OVER (PARTITION BY k.offering_type, k.listing_id ORDER BY k.seq), s.stored_hash) AS prev
+      FROM k LEFT JOIN s USING (offering_type, listing_id))"""
+
+ORACLE_SQL: dict[str, str] = {
+    "filter_area": f"""SELECT listing_id, offering_type, seq, address_city FROM {LISTING_OBS}
+        WHERE replace(lower(address_city), ' ', '-') IN ('amstelveer', 'zuider-dam', 'rijnburcht')""",
+    "filter_offering": f"SELECT listing_id, offering_type, seq, offering_type AS offering_type_copy FROM {LISTING_OBS} WHERE offering_type = 'rent'",
+    "filter_price": f"""SELECT listing_id, offering_type, seq, rent_price AS price_value FROM {LISTING_OBS}
+        WHERE offering_type = 'rent' AND rent_price BETWEEN 1000 AND 2500""",
+    "filter_availability": f"""SELECT listing_id, offering_type, seq, status FROM {LISTING_OBS}
+        WHERE lower(trim(status)) IN ('available', 'negotiations')""",
+    "filter_construction_period": f"""SELECT listing_id, offering_type, seq, construction_year FROM {LISTING_OBS}
+        WHERE ({PERIOD_CASE}) IN ('before_1906', 'from_1931_to_1944', 'unknown')""",
+    "filter_energy_label": f"SELECT listing_id, offering_type, seq, energy_label FROM {LISTING_OBS} WHERE energy_label IN ('A+++', 'A', 'B')",
+    "filter_object_type": f"SELECT listing_id, offering_type, seq, property_type FROM {LISTING_OBS} WHERE property_type IN ('house', 'apartment')",
+    "filter_zoning": f"SELECT listing_id, offering_type, seq, zoning FROM {LISTING_OBS} WHERE zoning IN ('recreational')",
+    "filter_listing_type": f"SELECT listing_id, offering_type, seq, type FROM {LISTING_OBS} WHERE type IN ('single')",
+    "filter_published": f"""SELECT listing_id, offering_type, seq, publish_date FROM {LISTING_OBS}
+        WHERE TRY_CAST(publish_date AS TIMESTAMP) > TIMESTAMP '2024-01-26 00:00:00'
+          AND TRY_CAST(publish_date AS TIMESTAMP) <= TIMESTAMP '2024-01-31 00:00:00'""",
+    "filter_text": f"""SELECT listing_id, offering_type, seq, description FROM {LISTING_OBS}
+        WHERE lower(description) LIKE '%balcony%' AND lower(description) LIKE '%garden%'""",
+    "search": SEARCH_SQL,
+    "count_matches": f"SELECT count(*) AS total, 'eq' AS relation FROM ({SEARCH_SQL})",
+    "facet_counts": FACET_SQL,
+    "sort_results": SORTED_SQL,
+    "page_results": f"SELECT * FROM ({SORTED_SQL}) WHERE rank BETWEEN 16 AND 30",
+    "bucket_construction_year": f"""SELECT listing_id, seq, construction_year, {PERIOD_CASE} AS period
+        FROM observations WHERE listing_id IS NOT NULL""",
+    "require_listing_id": f"SELECT listing_id, offering_type, observed_at, seq FROM {VALID_OBS}",
+    "consolidate_price": f"""SELECT listing_id, offering_type, seq,
+        TRY_CAST(coalesce(rent_price, asking_price, price) AS DECIMAL(10,2)) AS price_value FROM {VALID_OBS}""",
+    "hash_rows": HASH_ROWS_SQL,
+    "detect_changes_append": DETECT_CHANGES_APPEND_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+    "current_state": """SELECT d.offering_type, d.listing_id, d.address_city, d.property_type, s.snapshot_id,
+        s.snapshot_ts, s.status, s.price, s.details_jsonb
+        FROM listing_dim d JOIN snapshot_history s ON s.snapshot_id = d.current_snapshot_id""",
+    "link_current_snapshot": f"""SELECT d.* EXCLUDE (current_snapshot_id), l.snapshot_id AS current_snapshot_id
+        FROM listing_dim d LEFT JOIN ({LATEST_SNAPSHOT_SQL}) l USING (offering_type, listing_id)""",
+    "enqueue_active": ENQUEUE_SQL,
+    "evict_inactive": EVICT_SQL,
+    "maintain_queue": MAINTAIN_SQL,
+    "claim_due": CLAIM_SQL,
+    "classify_responses": CLASSIFY_SQL,
+    "backfill_listings": BACKFILL_LISTINGS_SQL,
+    "read_pages": "SELECT run_id, seq, offering_type, listing_id, captured_at, html, coalesce(length(html), 0) AS n_chars FROM detail_pages",
+    "flag_bad_captures": """SELECT run_id, seq, offering_type, listing_id,
+        CASE WHEN html IS NULL OR length(html) = 0 THEN 'empty'
+             WHEN contains(html, 'Access check in progress') THEN 'blocked' ELSE 'ok' END AS capture_state
+        FROM detail_pages""",
+}
