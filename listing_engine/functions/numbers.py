@@ -24,6 +24,13 @@ def clean_numeric(c, to_type: str = "double") -> Column:
     return F.when(plain, rest.try_cast(to_type))
 
 
+def plain_range(c) -> Column:
+    """True where Spark prints the double without an exponent (1e-3 <= |x| < 1e7, or 0)."""
+    c = col_of(c)
+    a = F.abs(c)
+    return c.isNull() | (c == 0) | ((a >= F.lit(1e-3)) & (a < F.lit(1e7)))
+
+
 def plain_number_text(c) -> Column:
     """Render a number in plain decimal notation, never with an exponent.
 
@@ -35,7 +42,8 @@ def plain_number_text(c) -> Column:
     c = col_of(c)
     as_decimal = c.try_cast("decimal(38,9)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(trimmed, c.cast("string")))
+    slow = F.coalesce(trimmed, c.cast("string"))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(plain_range(c), c.cast("string")).otherwise(slow)
 
 
 def to_price(c) -> Column:

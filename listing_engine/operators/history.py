@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType
 
-from ..functions.jsonenc import json_object, json_string, json_value
-from ..functions.numbers import to_price
+from ..functions.jsonenc import json_object, json_value
+from ..functions.numbers import plain_number_text, plain_range, to_price
 from ..schemas import (
     DETAIL_DOCUMENT_FIELDS,
     DIMENSION_COLUMNS,
@@ -72,17 +72,39 @@ def consolidate_price(obs: DataFrame) -> DataFrame:
     return obs.withColumn("price_value", to_price(F.coalesce(*candidates)) if candidates else F.lit(None).cast("decimal(10,2)"))
 
 
+def _document_types(obs: DataFrame) -> dict:
+    return {f.name: f.dataType for f in obs.schema["volatile"].dataType.fields}
+
+
 def pack_details(obs: DataFrame) -> DataFrame:
     """Add ``details`` (struct) and ``details_json``: the volatile fields other
     than status and prices, keys sorted, NULLs written as null, numbers in
-    plain decimal notation."""
+    plain decimal notation.
+
+    One ``to_json`` per row renders the sorted struct; rows holding a number
+    Spark would print with an exponent take a slower exact path instead.
+    """
     if "volatile" not in obs.columns:
         obs = split_fields(obs)
-    vol_type: StructType = obs.schema["volatile"].dataType
-    types = {f.name: f.dataType for f in vol_type.fields}
+    types = _document_types(obs)
     details = F.struct(*[F.col("volatile")[f].alias(f) for f in DETAIL_DOCUMENT_FIELDS])
-    doc = json_object((f, json_value(F.col("volatile")[f], types[f])) for f in DETAIL_DOCUMENT_FIELDS)
-    return obs.withColumn("details", details).withColumn("details_json", doc)
+    with_details = obs.withColumn("details", details).withColumn("_plain", _all_plain(types))
+    fast = with_details.where(F.col("_plain")).withColumn(
+        "details_json", F.to_json(F.col("details"), {"ignoreNullFields": "false"})
+    )
+    exact = with_details.where(~F.col("_plain")).withColumn(
+        "details_json", json_object((f, json_value(F.col("details")[f], types[f])) for f in DETAIL_DOCUMENT_FIELDS)
+    )
+    return fast.unionByName(exact).drop("_plain")
+
+
+def _all_plain(types: dict) -> Column:
+    """True when no fractional detail value needs the exact (exponent-free) rendering."""
+    plain = F.lit(True)
+    for f in DETAIL_DOCUMENT_FIELDS:
+        if isinstance(types[f], FractionalType):
+            plain = plain & plain_range(F.col("volatile")[f])
+    return plain
 
 
 def hash_rows(obs: DataFrame) -> DataFrame:
@@ -97,14 +119,30 @@ def hash_rows(obs: DataFrame) -> DataFrame:
     if "details" not in obs.columns:
         obs = pack_details(obs)
     types = {f.name: f.dataType for f in obs.schema["details"].dataType.fields}
-    d = json_object((f, json_value(F.col("details")[f], types[f], as_text=True)) for f in DETAIL_DOCUMENT_FIELDS)
-    status = F.col("volatile")["status"] if "status" not in obs.columns else F.col("status")
-    doc = json_object([
-        ("details", d),
-        ("price", json_string(F.col("price_value").cast("string"))),
-        ("status", json_string(status)),
-    ])
-    return obs.withColumn("row_hash", F.sha2(F.encode(doc, "UTF-8"), 256))
+    status = F.col("status") if "status" in obs.columns else F.col("volatile")["status"]
+
+    def digest(exact: bool) -> Column:
+        def as_text(f):
+            c = F.col("details")[f]
+            if exact and isinstance(types[f], FractionalType):
+                return plain_number_text(c)
+            return c.cast("string")
+
+        doc = F.struct(
+            F.struct(*[as_text(f).alias(f) for f in DETAIL_DOCUMENT_FIELDS]).alias("details"),
+            F.col("price_value").cast("string").alias("price"),
+            status.alias("status"),
+        )
+        return F.sha2(F.encode(F.to_json(doc, {"ignoreNullFields": "false"}), "UTF-8"), 256)
+
+    plain = F.lit(True)
+    for f in DETAIL_DOCUMENT_FIELDS:
+        if isinstance(types[f], FractionalType):
+            plain = plain & plain_range(F.col("details")[f])
+    marked = obs.withColumn("_plain", plain)
+    fast = marked.where(F.col("_plain")).withColumn("row_hash", digest(False))
+    exact = marked.where(~F.col("_plain")).withColumn("row_hash", digest(True))
+    return fast.unionByName(exact).drop("_plain")
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -127,6 +165,17 @@ def stored_positions(dimension: DataFrame) -> DataFrame:
     ).where(F.col("last_seen_at").isNotNull())
 
 
+def prepare_observations(obs: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Exact repeats removed once, rows hash-partitioned by listing and chunk.
+
+    Every later per-listing step (digest, late rule, change labels) reuses
+    this partitioning, so the whole history update shuffles the observations
+    once, and a hot listing is spread over its chunks.
+    """
+    rows = with_chunks(obs, "seq", width)
+    return rows.repartition(*KEY, CHUNK).dropDuplicates()
+
+
 def drop_late(
     obs: DataFrame, dimension: DataFrame | None, width: int = DEFAULT_CHUNK_WIDTH
 ) -> DataFrame:
@@ -137,8 +186,7 @@ def drop_late(
     is in the same order by ``seq`` and by ``(observed_at, seq)``.  Rows keep
     a ``_chunk`` column for the scans that follow.
     """
-    rows = with_chunks(obs, "seq", width)
-    rows = rows.repartition(*KEY, CHUNK).dropDuplicates()
+    rows = obs if CHUNK in obs.columns else prepare_observations(obs, width)
     rows = rows.withColumn("_pos", position())
     rows = rows.withColumn("_prior_pos", F.max("_pos").over(chunk_window(KEY, ["seq"], "before")))
     stored = stored_positions(dimension) if dimension is not None else None

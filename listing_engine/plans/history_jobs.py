@@ -40,7 +40,8 @@ def update_history(
     the work folder and read back, so later steps do not recompute them.
     """
     valid, rejected = H.require_listing_id(observations)
-    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(valid))))
+    prepared = H.prepare_observations(valid, width)
+    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))
     changes = H.detect_changes(hashed, snapshots, dimension, on_revert, width)
     if persist:
         keep = ["offering_type", "listing_id", "observed_at", "seq", "row_hash", "change", "status",

@@ -34,7 +34,7 @@ from ..sources.sinks import write_csv, write_quarantine, write_table
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
-from .tables import DEFAULT_AS_OF, read_table, table_path
+from .tables import DEFAULT_AS_OF, read_table, spread, table_path
 
 # The standard search of the reports: rentals in one town, 1000 to 2500 a
 # month, energy label A to C, houses and apartments, single listings.
@@ -59,11 +59,11 @@ PAGE_COLUMNS = ["run_id", "seq", "offering_type", "listing_id"]
 
 
 def _responses(spark, root):
-    return read_responses(spark, table_path(root, "search_responses"))
+    return read_responses(spark, table_path(root, "search_responses"), spread_by="seq")
 
 
 def _pages(spark, root):
-    return read_pages(spark, table_path(root, "detail_pages"))
+    return spread(read_pages(spark, table_path(root, "detail_pages")), "seq")
 
 
 def _obs(spark, root):
@@ -347,7 +347,8 @@ def hash_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _changes(spark, root, on_revert):
-    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(_valid_obs(spark, root)))))
+    prepared = H.prepare_observations(_valid_obs(spark, root))
+    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))
     return H.detect_changes(
         hashed, read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"), on_revert
     )

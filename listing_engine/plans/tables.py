@@ -30,6 +30,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_DDL[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` over all cores when its scan has fewer splits than cores.
+
+    A large input already arrives in many splits and is left alone; a small
+    one (a single Parquet row group) would otherwise run its CPU-heavy
+    decoding in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols)
+
+
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder below the work root and read it back."""
     spark = df.sparkSession

@@ -28,14 +28,22 @@ def decode_responses(captures: DataFrame) -> DataFrame:
     return with_parsed.withColumn("body_ok", body_ok).withColumn("decoded", decoded).drop("_parsed")
 
 
-def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Captured responses with run, order, offering, capture time, body and decoded body."""
+def read_responses(spark: SparkSession, path: str, fmt: str = "parquet", spread_by: str | None = None) -> DataFrame:
+    """Captured responses with run, order, offering, capture time, body and decoded body.
+
+    With ``spread_by``, a scan with fewer splits than cores is hash-partitioned
+    on that column before decoding, so the JSON work uses every core.
+    """
     if fmt == "parquet":
         raw = spark.read.schema(RESPONSES_DDL).parquet(path)
     elif fmt == "json":
         raw = spark.read.schema(RESPONSES_DDL).json(path)
     else:
         raise ValueError(f"unsupported capture format {fmt!r}")
+    if spread_by is not None:
+        cores = spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < cores:
+            raw = raw.repartition(cores, spread_by)
     return decode_responses(raw)
 
 
