@@ -1,7 +1,8 @@
 """Packed descriptions for export: zlib stream, then base64 without line breaks.
 
 Spark has no zlib codec, so packing and unpacking are Arrow-batched pandas
-UDFs calling the standard library.  Only non-empty text is packed.
+UDFs calling the standard library.  Only non-empty text is packed, and only
+rows flagged as compressed are unpacked.
 """
 
 from __future__ import annotations
@@ -31,11 +32,16 @@ def unpack_text(packed: str | None) -> str | None:
     return zlib.decompress(base64.b64decode(packed)).decode("utf-8")
 
 
+def _restore(packed: str | None, compressed: bool | None) -> str | None:
+    return unpack_text(packed) if compressed else packed
+
+
 @pandas_udf(StringType())
 def pack_description(text: pd.Series) -> pd.Series:
     return text.map(pack_text, na_action="ignore")
 
 
 @pandas_udf(StringType())
-def unpack_description(packed: pd.Series) -> pd.Series:
-    return packed.map(unpack_text, na_action="ignore")
+def unpack_description(packed: pd.Series, compressed: pd.Series) -> pd.Series:
+    """Restore flagged rows only; a pandas UDF sees every row, even under ``when``."""
+    return pd.Series([_restore(p, c) for p, c in zip(packed, compressed)], index=packed.index, dtype=object)

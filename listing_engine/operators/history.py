@@ -383,7 +383,5 @@ def unpack_descriptions(packed: DataFrame) -> DataFrame:
 
     return packed.select(
         "snapshot_id",
-        F.when(F.col("description_is_compressed"), unpack_description(F.col("description")))
-        .otherwise(F.col("description"))
-        .alias("description"),
+        unpack_description(F.col("description"), F.col("description_is_compressed")).alias("description"),
     )

@@ -76,7 +76,7 @@ def test_snapshot_ids_versions_and_static_fields_written_once(spark):
     snaps = sorted((r.version, r.snapshot_id) for r in upd.appended.collect())
     assert snaps == [(1, 4294967297), (2, 4294967298)]
     (d,) = upd.dimension.collect()
-    assert d.address_city is None and d.first_seen_at == ts(1) and d.last_seen_at == ts(2)
+    assert d.address_city is None and d.first_seen_at.astimezone(UTC) == ts(1) and d.last_seen_at.astimezone(UTC) == ts(2)
     assert d.last_seq == 2 and d.current_snapshot_id == 4294967298
 
 
@@ -115,7 +115,7 @@ def test_queue_activity_rules(spark):
     as_of = dt.datetime(2024, 1, 31, tzinfo=UTC)
     new_queue, added, removed = R.maintain_queue(queue, dim, snaps, as_of)
     assert sorted(r.listing_id for r in new_queue.collect()) == [1, 3, 4]
-    assert {r.listing_id: r.next_update_ts for r in added.collect()} == {1: as_of + dt.timedelta(days=7), 4: as_of + dt.timedelta(days=7)}
+    assert {r.listing_id: r.next_update_ts.astimezone(UTC) for r in added.collect()} == {1: as_of + dt.timedelta(days=7), 4: as_of + dt.timedelta(days=7)}
     assert [r.listing_id for r in removed.collect()] == [2]
 
 
