@@ -82,20 +82,18 @@ def pack_details(obs: DataFrame) -> DataFrame:
     plain decimal notation.
 
     One ``to_json`` per row renders the sorted struct; rows holding a number
-    Spark would print with an exponent take a slower exact path instead.
+    Spark would print with an exponent take a slower exact rendering instead.
+    Both are branches of one ``CASE WHEN``, so only the chosen one runs and
+    the plan holds the input once.
     """
     if "volatile" not in obs.columns:
         obs = split_fields(obs)
     types = _document_types(obs)
     details = F.struct(*[F.col("volatile")[f].alias(f) for f in DETAIL_DOCUMENT_FIELDS])
-    with_details = obs.withColumn("details", details).withColumn("_plain", _all_plain(types))
-    fast = with_details.where(F.col("_plain")).withColumn(
-        "details_json", F.to_json(F.col("details"), {"ignoreNullFields": "false"})
-    )
-    exact = with_details.where(~F.col("_plain")).withColumn(
-        "details_json", json_object((f, json_value(F.col("details")[f], types[f])) for f in DETAIL_DOCUMENT_FIELDS)
-    )
-    return fast.unionByName(exact).drop("_plain")
+    with_details = obs.withColumn("details", details)
+    fast = F.to_json(F.col("details"), {"ignoreNullFields": "false"})
+    exact = json_object((f, json_value(F.col("details")[f], types[f])) for f in DETAIL_DOCUMENT_FIELDS)
+    return with_details.withColumn("details_json", F.when(_all_plain(types), fast).otherwise(exact))
 
 
 def _all_plain(types: dict) -> Column:
@@ -139,10 +137,7 @@ def hash_rows(obs: DataFrame) -> DataFrame:
     for f in DETAIL_DOCUMENT_FIELDS:
         if isinstance(types[f], FractionalType):
             plain = plain & plain_range(F.col("details")[f])
-    marked = obs.withColumn("_plain", plain)
-    fast = marked.where(F.col("_plain")).withColumn("row_hash", digest(False))
-    exact = marked.where(~F.col("_plain")).withColumn("row_hash", digest(True))
-    return fast.unionByName(exact).drop("_plain")
+    return obs.withColumn("row_hash", F.when(plain, digest(False)).otherwise(digest(True)))
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

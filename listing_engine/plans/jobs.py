@@ -119,7 +119,7 @@ def load_details(
     run_pages = X.latest_capture(pages.join(wanted, ["run_id", "offering_type", "listing_id"], "left_semi"),
                                  ["run_id", "offering_type", "listing_id"])
     outcomes = stage(X.page_outcomes(run_pages), "page-outcomes")
-    observations = detail_observations(outcomes, listings)
+    observations = stage(detail_observations(outcomes, listings), "detail-observations")
     history = update_history(observations, dimension, snapshots)
     quarantine = quarantine_rows(outcomes, listings)
     if quarantine_root is not None:
@@ -147,7 +147,7 @@ def refresh_due(
     )
     latest = X.latest_capture(mine, ["offering_type", "listing_id"])
     outcomes = stage(X.page_outcomes(latest), "refresh-outcomes")
-    observations = detail_observations(outcomes, None)
+    observations = stage(detail_observations(outcomes, None), "refresh-observations")
     history = update_history(observations, dimension, snapshots)
     requeue, added = R.enqueue_active(rest, history.dimension, history.snapshots, as_of, days)
     new_queue, removed = R.evict_inactive(requeue, history.dimension, history.snapshots)

@@ -36,8 +36,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir``.  A local session without it gets a new
-    private folder, which is then registered as the checkpoint folder; a
+    Reads ``spark.checkpoint.dir`` (a static setting, fixed when the session
+    starts), else the folder given to ``setCheckpointDir``.  A local session
+    with neither gets a new private folder, registered as the checkpoint
+    folder; a
     cluster session without it is an error, because a machine-local folder is
     not visible to every executor.
     """
@@ -50,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running listing jobs on a cluster")
     root = tempfile.mkdtemp(prefix="listing-engine-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
