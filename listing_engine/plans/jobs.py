@@ -200,3 +200,25 @@ def migrate_legacy(legacy: DataFrame, details: DataFrame, target: str) -> dict[s
         rename(spark, path, dest)
         final[name] = spark.read.parquet(dest)
     return {"dimension": final["listings"], "snapshots": final["snapshots"], "report": report}
+
+
+def delete_cascade_job(
+    dimension: DataFrame, snapshots: DataFrame, queue: DataFrame, images: DataFrame,
+    listing_keys: DataFrame, snapshot_ids: DataFrame, target: str,
+) -> dict[str, DataFrame]:
+    """Delete listings and snapshots and store the pruned tables under ``target``.
+
+    Snapshots, dimension and queue are written to new folders
+    ``<target>/<table>`` and read back; the image catalog is left as it is,
+    because deleting a listing keeps its images.
+    """
+    spark = dimension.sparkSession
+    pruned = Q.delete_cascade(dimension, snapshots, queue, images, listing_keys, snapshot_ids)
+    out = {"image_catalog": images}
+    for name in ("snapshot_history", "listing_dim", "refresh_queue"):
+        df = pruned[name]
+        path = os.path.join(target, name)
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return out
+

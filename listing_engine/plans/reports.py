@@ -27,10 +27,10 @@ from ..operators import quality as Q
 from ..operators import refresh as R
 from ..operators import search as S
 from ..operators.merge import merge_details
-from ..schemas import DETAIL_FIELDS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
+from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
-from ..sources.sinks import write_csv, write_quarantine, write_table
+from ..sources.sinks import read_quarantine, write_csv, write_quarantine, write_table
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
@@ -315,8 +315,7 @@ def quarantine_pages_report(spark: SparkSession, root: str) -> DataFrame:
     rows = J.quarantine_rows(outcomes, listings)
     target = work_path(spark, "quarantine")
     write_quarantine(rows, target)
-    back = spark.read.schema("stripped string, date string, city string, listing_id bigint").parquet(target)
-    return back.select("date", "city", "listing_id", "stripped")
+    return read_quarantine(spark, target)
 
 
 # ---------------------------------------------------------------- observations and history
@@ -495,7 +494,6 @@ def migrate_legacy_report(spark: SparkSession, root: str) -> DataFrame:
     out = J.migrate_legacy(
         read_table(spark, root, "legacy_listings"), read_table(spark, root, "legacy_details"), work_path(spark, "migrated")
     )
-    from ..schemas import DIMENSION_COLUMNS
     return out["dimension"].select(*DIMENSION_COLUMNS)
 
 
@@ -645,7 +643,7 @@ def stream_history_report(spark: SparkSession, root: str) -> DataFrame:
     state, ck = work_path(spark, "stream-history"), work_path(spark, "stream-history-ck")
     dim_path, snap_path = table_path(root, "listing_dim"), table_path(root, "snapshot_history")
     STREAM.start_history_stream(spark, table_path(root, "observations"), dim_path, snap_path, state, ck).awaitTermination()
-    return STREAM.read_history_state(spark, state, dim_path, snap_path)[0]
+    return STREAM.read_history_state(spark, state, dim_path, snap_path)[0].select(*DIMENSION_COLUMNS)
 
 
 __all__ = [n for n in dir() if n.endswith("_report")] + ["rentals_on_market", "search_results_page"]

@@ -97,6 +97,15 @@ def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def _stored_and_appended(spark: SparkSession, stored: str, appended_root: str, batches: list[int]) -> DataFrame:
+    """Stored snapshots plus those of the given committed batches, as two scans."""
+    snapshots = spark.read.schema(SNAPSHOT_DDL).parquet(stored)
+    if batches:
+        paths = [os.path.join(appended_root, f"batch={b}") for b in batches]
+        snapshots = snapshots.unionByName(spark.read.schema(SNAPSHOT_DDL).parquet(*paths))
+    return snapshots
+
+
 def _history_writer(state: str, dimension_path: str, snapshots_path: str, width: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -107,12 +116,8 @@ def _history_writer(state: str, dimension_path: str, snapshots_path: str, width:
             dimension = spark.read.schema(DIMENSION_DDL).parquet(os.path.join(dim_root, f"batch={earlier[-1]}"))
         else:
             dimension = spark.read.schema(DIMENSION_DDL).parquet(dimension_path)
-        snapshots = spark.read.schema(SNAPSHOT_DDL).parquet(snapshots_path)
         appended_batches = [b for b in _committed_batches(spark, snap_root) if b < batch_id]
-        for b in appended_batches:
-            snapshots = snapshots.unionByName(
-                spark.read.schema(SNAPSHOT_DDL).parquet(os.path.join(snap_root, f"batch={b}"))
-            )
+        snapshots = _stored_and_appended(spark, snapshots_path, snap_root, appended_batches)
         upd = update_history(batch, dimension, snapshots, width=width, persist=False)
         upd.appended.write.mode("overwrite").parquet(os.path.join(snap_root, f"batch={batch_id}"))
         upd.dimension.write.mode("overwrite").parquet(os.path.join(dim_root, f"batch={batch_id}"))
@@ -146,8 +151,6 @@ def read_history_state(spark: SparkSession, state: str, dimension_path: str, sna
         dimension = spark.read.schema(DIMENSION_DDL).parquet(os.path.join(dim_root, f"batch={batches[-1]}"))
     else:
         dimension = spark.read.schema(DIMENSION_DDL).parquet(dimension_path)
-    snapshots = spark.read.schema(SNAPSHOT_DDL).parquet(snapshots_path)
     snap_root = os.path.join(state, "snapshots")
-    for b in _committed_batches(spark, snap_root):
-        snapshots = snapshots.unionByName(spark.read.schema(SNAPSHOT_DDL).parquet(os.path.join(snap_root, f"batch={b}")))
+    snapshots = _stored_and_appended(spark, snapshots_path, snap_root, _committed_batches(spark, snap_root))
     return dimension, snapshots
