@@ -146,14 +146,8 @@ BUY_RULES = FieldRules(
 )
 
 
-def extract_details(with_status: DataFrame, rules: FieldRules) -> DataFrame:
-    """Raw text of the detail fields, chosen by the page's profile.
-
-    Common fields always; the available profile adds the headline price (and
-    the deposit where the rules have one); the closed profile (rented or
-    sold) adds the last asking price and, from the ``dd``'s own text, the
-    listed date, the rental or sale date and the term.
-    """
+def _detail_columns(rules: FieldRules) -> dict[str, Column]:
+    """The raw-text expression of every detail field under ``rules``."""
     null = F.lit(None).cast("string")
     profile, known = F.col("profile"), F.col("profile_known")
     available = known & (profile == "available")
@@ -163,7 +157,7 @@ def extract_details(with_status: DataFrame, rules: FieldRules) -> DataFrame:
         return F.coalesce(collapse_ws(feature(labels)), F.lit(""))
 
     headline = F.col("facts.headline")
-    cols = {
+    return {
         "price": F.when(available, F.when(headline != "", headline)).when(closed, feature(rules.last_price)),
         "deposit": F.when(available, feature(rules.deposit)) if rules.deposit else null,
         "living_area": feature(rules.living_area),
@@ -183,14 +177,32 @@ def extract_details(with_status: DataFrame, rules: FieldRules) -> DataFrame:
         "date_of_rental": F.when(closed, feature(rules.date_of_rental, "direct")),
         "term": F.when(closed, feature(rules.term, "direct")),
     }
+
+
+def extract_details(with_status: DataFrame, rules: FieldRules) -> DataFrame:
+    """Raw text of the detail fields, chosen by the page's profile.
+
+    Common fields always; the available profile adds the headline price (and
+    the deposit where the rules have one); the closed profile (rented or
+    sold) adds the last asking price and, from the ``dd``'s own text, the
+    listed date, the rental or sale date and the term.
+    """
+    cols = _detail_columns(rules)
     return with_status.select(*PAGE_KEY, *[cols[f].cast("string").alias(f) for f in DETAIL_FIELDS])
 
 
+def _offering_detail_columns() -> dict[str, Column]:
+    """Each detail field under the rules of the row's own offering."""
+    rent, buy = _detail_columns(RENT_RULES), _detail_columns(BUY_RULES)
+    is_rent = F.col("offering_type") == "rent"
+    return {f: F.when(is_rent, rent[f]).otherwise(buy[f]).cast("string") for f in DETAIL_FIELDS}
+
+
 def extract_by_offering(with_status: DataFrame) -> DataFrame:
-    """Rent pages with the rent rules, buy pages with the buy rules."""
-    rent = extract_details(with_status.where(F.col("offering_type") == "rent"), RENT_RULES)
-    buy = extract_details(with_status.where(F.col("offering_type") == "buy"), BUY_RULES)
-    return rent.unionByName(buy)
+    """Rent pages with the rent rules, buy pages with the buy rules, in one projection."""
+    cols = _offering_detail_columns()
+    known = with_status.where(F.col("offering_type").isin("rent", "buy"))
+    return known.select(*PAGE_KEY, *[cols[f].alias(f) for f in DETAIL_FIELDS])
 
 
 def extract_description(parsed: DataFrame) -> DataFrame:
@@ -258,18 +270,19 @@ def page_outcomes(pages: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
     """Every capture with its parsed, cleaned detail record and its outcome.
 
     Outcomes: ``empty``, ``blocked``, ``rejected`` (screening), ``error``
-    (the page could not be parsed), ``partial`` (no price) and ``ok``.
+    (the page could not be parsed), ``partial`` (no price) and ``ok``.  The
+    whole chain is one projection over the pages, so each page is parsed
+    once and nothing is joined back.
     """
     parsed = parse_pages(flag_bad_captures(pages, marker))
-    screened = extract_status(screen_pages(parsed))
-    described = extract_description(screened)
-    details = extract_by_offering(described.where(F.col("facts").isNotNull() & F.col("passed")))
-    details = details.join(described.select(*PAGE_KEY, "description"), PAGE_KEY, "left")
-    cleaned = mark_partial(clean_text(clean_numbers(details)))
-    detail_cols = [c for c in cleaned.columns if c not in PAGE_KEY]
-    packed = cleaned.select(*PAGE_KEY, F.struct(*detail_cols).alias("detail"))
-    base = screened.select(*PAGE_KEY, "captured_at", "html", "capture_state", "facts", "reject_reason", "passed")
-    joined = base.join(packed, PAGE_KEY, "left")
+    screened = extract_description(extract_status(screen_pages(parsed)))
+    base = ["captured_at", "html", "capture_state", "facts", "reject_reason", "passed"]
+    fields = _offering_detail_columns()
+    rows = screened.select(*PAGE_KEY, *base, *[fields[f].alias(f) for f in DETAIL_FIELDS], "description")
+    cleaned = mark_partial(clean_text(clean_numbers(rows)))
+    detail_cols = [*DETAIL_FIELDS, "description", "property_id", "partial"]
+    extracted = F.col("facts").isNotNull() & F.col("passed") & F.col("offering_type").isin("rent", "buy")
+    joined = cleaned.select(*PAGE_KEY, *base, F.when(extracted, F.struct(*detail_cols)).alias("detail"))
     outcome = (
         F.when(F.col("capture_state") == "empty", F.lit("empty"))
         .when(F.col("capture_state") == "blocked", F.lit("blocked"))

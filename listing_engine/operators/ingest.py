@@ -395,7 +395,11 @@ def load_listing_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     One narrow stage: decode, explode, validate, conform, flatten.  Repeats
     are kept.
     """
-    hits = validate_hits(explode_parsed_hits(responses))
+    return split_hits(validate_hits(explode_parsed_hits(responses)))
+
+
+def split_hits(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated hits as flat listing rows, and the rejected ones with reasons."""
     rejected = hits.where(~F.col("valid")).select("run_id", "seq", "offering_type", "hit_pos", "hit_id", "errors")
     listings = flatten_any(conform_listings(hits.where(F.col("valid"))))
     return listings, rejected

@@ -11,6 +11,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +45,22 @@ def load_listings(responses: DataFrame, target: str | None = None, fmt: str = "p
     """Decode responses into flat listing rows; rejected hits are a side output.
 
     With ``target`` the rows are stored partitioned by ``offering_type``.
+    The validated hits are kept (memory, then disk) while both outputs are
+    written, so each body is decoded once; a lost block is recomputed from
+    the responses.
     """
-    listings, rejected = I.load_listing_rows(responses)
-    if target is not None:
+    if target is None:
+        return I.load_listing_rows(responses)
+    hits = I.validate_hits(I.explode_parsed_hits(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        listings, rejected = I.split_hits(hits)
         write_table(listings, os.path.join(target, "listings"), fmt)
         write_table(rejected.withColumn("errors", F.array_join("errors", ",")), os.path.join(target, "rejected_hits"), fmt)
+    finally:
+        hits.unpersist()
+    spark = responses.sparkSession
+    if fmt == "parquet":
+        listings = spark.read.schema(listings.schema).parquet(os.path.join(target, "listings")).select(*listings.columns)
     return listings, rejected
 
 
