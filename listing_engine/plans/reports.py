@@ -30,7 +30,7 @@ from ..operators.merge import merge_details
 from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
-from ..sources.sinks import read_quarantine, write_csv, write_quarantine, write_table
+from ..sources.sinks import read_quarantine, write_csv, write_json, write_quarantine, write_table
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
@@ -140,6 +140,19 @@ def flatten_buy_report(spark: SparkSession, root: str) -> DataFrame:
     return I.flatten_buy(_conformed(spark, root).where(F.col("offering_type") == "buy"))
 
 
+def conform_listings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Valid hits as typed nested listings: 22 fields, two renamed, nested defaults filled."""
+    return _conformed(spark, root).select("run_id", "seq", "offering_type", "hit_pos", "listing")
+
+
+def write_json_report(spark: SparkSession, root: str) -> DataFrame:
+    """Typed nested listings exported as JSON lines and read back with their schema."""
+    nested = conform_listings_report(spark, root)
+    target = work_path(spark, "listings-json")
+    write_json(nested, target)
+    return spark.read.schema(nested.schema).json(target).select(*nested.columns)
+
+
 def load_listings_report(spark: SparkSession, root: str) -> DataFrame:
     """Every valid hit as a flat listing row, stored partitioned by offering and read back."""
     target = work_path(spark, "load-listings")
@@ -325,6 +338,11 @@ def _valid_obs(spark, root):
     return H.require_listing_id(_obs(spark, root))[0]
 
 
+def split_fields_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation's static fields (stored once per listing) and volatile fields (digested)."""
+    return H.split_fields(_valid_obs(spark, root)).select("listing_id", "offering_type", "seq", "static", "volatile")
+
+
 def require_listing_id_report(spark: SparkSession, root: str) -> DataFrame:
     """Observations with a usable listing id."""
     return _valid_obs(spark, root).select("listing_id", "offering_type", "observed_at", "seq")

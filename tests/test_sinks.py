@@ -78,3 +78,12 @@ def test_history_stream_equals_the_batch_update(spark, sf001, tmp_path):
     assert batch.dimension.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
     assert snaps.count() == batch.snapshots.count()
     assert snaps.where(F.col("snapshot_id").isNull()).count() == 0
+
+
+def test_json_export_round_trips_nested_listings(spark, sf001):
+    from listing_engine.plans import reports
+
+    nested = reports.conform_listings_report(spark, sf001)
+    back = reports.write_json_report(spark, sf001)
+    assert back.schema.simpleString() == nested.schema.simpleString()
+    assert back.exceptAll(nested).count() == 0 and nested.exceptAll(back).count() == 0
