@@ -140,6 +140,22 @@ def hash_rows(obs: DataFrame) -> DataFrame:
     return obs.withColumn("row_hash", F.when(plain, digest(False)).otherwise(digest(True)))
 
 
+# What change detection and the later history steps read of a digested observation.
+HISTORY_COLUMNS = [
+    "offering_type", "listing_id", "observed_at", "seq", "row_hash", "status", "price_value", "details_json", "static",
+]
+
+
+def history_rows(hashed: DataFrame) -> DataFrame:
+    """Digested observations cut to the columns history needs, so the joins and
+    shuffles of change detection move a few columns, not every raw field."""
+    status = F.col("status") if "status" in hashed.columns else F.col("volatile")["status"]
+    cols = [status.alias("status") if c == "status" else F.col(c) for c in HISTORY_COLUMNS]
+    if CHUNK in hashed.columns:
+        cols.append(F.col(CHUNK))
+    return hashed.select(*cols)
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The newest snapshot per listing: greatest ``snapshot_ts``, then version, then id.
 

@@ -36,17 +36,21 @@ def update_history(
     detect_changes, append_snapshots, upsert_listings and
     link_current_snapshot.  Only listings with an on-time observation are
     touched; the rest of the dimension is carried over unchanged.  With
-    ``persist`` the appended snapshots and the new dimension are written to
-    the work folder and read back, so later steps do not recompute them.
+    ``persist`` the digested observations, the change labels, the appended
+    snapshots and the new dimension are written to the work folder and read
+    back, so later steps do not recompute them.
     """
     valid, rejected = H.require_listing_id(observations)
     prepared = H.prepare_observations(valid, width)
-    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))
+    hashed = H.history_rows(H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared)))))
+    if persist:
+        # Change detection reads these rows in many branches, each pruned
+        # differently; one written copy keeps them from re-running the scan,
+        # the dedup shuffle and the digests once per branch.
+        hashed = stage(hashed, "digested")
     changes = H.detect_changes(hashed, snapshots, dimension, on_revert, width)
     if persist:
-        keep = ["offering_type", "listing_id", "observed_at", "seq", "row_hash", "change", "status",
-                "price_value", "details_json", "static", "_chunk"]
-        changes = stage(changes.select(*keep), "changes")
+        changes = stage(changes, "changes")
     _, appended = H.append_snapshots(snapshots, changes, width)
     if persist:
         appended = stage(appended, "snapshots-appended")

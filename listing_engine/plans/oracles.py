@@ -138,52 +138,92 @@ FROM (SELECT k.offering_type, k.listing_id, k.observed_at, k.seq, k.row_hash,
         coalesce(lag(k.row_hash) OVER (PARTITION BY k.offering_type, k.listing_id ORDER BY k.seq), s.stored_hash) AS prev
       FROM k LEFT JOIN s USING (offering_type, listing_id))"""
 
-ORACLE_SQL: dict[str, str] = {
-    "filter_area": f"""SELECT listing_id, offering_type, seq, address_city FROM {LISTING_OBS}
-        WHERE replace(lower(address_city), ' ', '-') IN ('amstelveer', 'zuider-dam', 'rijnburcht')""",
-    "filter_offering": f"SELECT listing_id, offering_type, seq, offering_type AS offering_type_copy FROM {LISTING_OBS} WHERE offering_type = 'rent'",
-    "filter_price": f"""SELECT listing_id, offering_type, seq, rent_price AS price_value FROM {LISTING_OBS}
-        WHERE offering_type = 'rent' AND rent_price BETWEEN 1000 AND 2500""",
-    "filter_availability": f"""SELECT listing_id, offering_type, seq, status FROM {LISTING_OBS}
-        WHERE lower(trim(status)) IN ('available', 'negotiations')""",
-    "filter_construction_period": f"""SELECT listing_id, offering_type, seq, construction_year FROM {LISTING_OBS}
-        WHERE ({PERIOD_CASE}) IN ('before_1906', 'from_1931_to_1944', 'unknown')""",
-    "filter_energy_label": f"SELECT listing_id, offering_type, seq, energy_label FROM {LISTING_OBS} WHERE energy_label IN ('A+++', 'A', 'B')",
-    "filter_object_type": f"SELECT listing_id, offering_type, seq, property_type FROM {LISTING_OBS} WHERE property_type IN ('house', 'apartment')",
-    "filter_zoning": f"SELECT listing_id, offering_type, seq, zoning FROM {LISTING_OBS} WHERE zoning IN ('recreational')",
-    "filter_listing_type": f"SELECT listing_id, offering_type, seq, type FROM {LISTING_OBS} WHERE type IN ('single')",
-    "filter_published": f"""SELECT listing_id, offering_type, seq, publish_date FROM {LISTING_OBS}
+FILTER_AREA_SQL = f"""SELECT listing_id, offering_type, seq, address_city FROM {LISTING_OBS}
+        WHERE replace(lower(address_city), ' ', '-') IN ('amstelveer', 'zuider-dam', 'rijnburcht')"""
+
+FILTER_OFFERING_SQL = f"SELECT listing_id, offering_type, seq, offering_type AS offering_type_copy FROM {LISTING_OBS} WHERE offering_type = 'rent'"
+
+FILTER_PRICE_SQL = f"""SELECT listing_id, offering_type, seq, rent_price AS price_value FROM {LISTING_OBS}
+        WHERE offering_type = 'rent' AND rent_price BETWEEN 1000 AND 2500"""
+
+FILTER_AVAILABILITY_SQL = f"""SELECT listing_id, offering_type, seq, status FROM {LISTING_OBS}
+        WHERE lower(trim(status)) IN ('available', 'negotiations')"""
+
+FILTER_CONSTRUCTION_PERIOD_SQL = f"""SELECT listing_id, offering_type, seq, construction_year FROM {LISTING_OBS}
+        WHERE ({PERIOD_CASE}) IN ('before_1906', 'from_1931_to_1944', 'unknown')"""
+
+FILTER_ENERGY_LABEL_SQL = f"SELECT listing_id, offering_type, seq, energy_label FROM {LISTING_OBS} WHERE energy_label IN ('A+++', 'A', 'B')"
+
+FILTER_OBJECT_TYPE_SQL = f"SELECT listing_id, offering_type, seq, property_type FROM {LISTING_OBS} WHERE property_type IN ('house', 'apartment')"
+
+FILTER_ZONING_SQL = f"SELECT listing_id, offering_type, seq, zoning FROM {LISTING_OBS} WHERE zoning IN ('recreational')"
+
+FILTER_LISTING_TYPE_SQL = f"SELECT listing_id, offering_type, seq, type FROM {LISTING_OBS} WHERE type IN ('single')"
+
+FILTER_PUBLISHED_SQL = f"""SELECT listing_id, offering_type, seq, publish_date FROM {LISTING_OBS}
         WHERE TRY_CAST(publish_date AS TIMESTAMP) > TIMESTAMP '2024-01-26 00:00:00'
-          AND TRY_CAST(publish_date AS TIMESTAMP) <= TIMESTAMP '2024-01-31 00:00:00'""",
-    "filter_text": f"""SELECT listing_id, offering_type, seq, description FROM {LISTING_OBS}
-        WHERE lower(description) LIKE '%balcony%' AND lower(description) LIKE '%garden%'""",
+          AND TRY_CAST(publish_date AS TIMESTAMP) <= TIMESTAMP '2024-01-31 00:00:00'"""
+
+FILTER_TEXT_SQL = f"""SELECT listing_id, offering_type, seq, description FROM {LISTING_OBS}
+        WHERE lower(description) LIKE '%balcony%' AND lower(description) LIKE '%garden%'"""
+
+COUNT_MATCHES_SQL = f"SELECT count(*) AS total, 'eq' AS relation FROM ({SEARCH_SQL})"
+
+PAGE_RESULTS_SQL = f"SELECT * FROM ({SORTED_SQL}) WHERE rank BETWEEN 16 AND 30"
+
+BUCKET_CONSTRUCTION_YEAR_SQL = f"""SELECT listing_id, seq, construction_year, {PERIOD_CASE} AS period
+        FROM observations WHERE listing_id IS NOT NULL"""
+
+REQUIRE_LISTING_ID_SQL = f"SELECT listing_id, offering_type, observed_at, seq FROM {VALID_OBS}"
+
+CONSOLIDATE_PRICE_SQL = f"""SELECT listing_id, offering_type, seq,
+        TRY_CAST(coalesce(rent_price, asking_price, price) AS DECIMAL(10,2)) AS price_value FROM {VALID_OBS}"""
+
+CURRENT_STATE_SQL = """SELECT d.offering_type, d.listing_id, d.address_city, d.property_type, s.snapshot_id,
+        s.snapshot_ts, s.status, s.price, s.details_jsonb
+        FROM listing_dim d JOIN snapshot_history s ON s.snapshot_id = d.current_snapshot_id"""
+
+LINK_CURRENT_SNAPSHOT_SQL = f"""SELECT d.* EXCLUDE (current_snapshot_id), l.snapshot_id AS current_snapshot_id
+        FROM listing_dim d LEFT JOIN ({LATEST_SNAPSHOT_SQL}) l USING (offering_type, listing_id)"""
+
+READ_PAGES_SQL = "SELECT run_id, seq, offering_type, listing_id, captured_at, html, coalesce(length(html), 0) AS n_chars FROM detail_pages"
+
+FLAG_BAD_CAPTURES_SQL = """SELECT run_id, seq, offering_type, listing_id,
+        CASE WHEN html IS NULL OR length(html) = 0 THEN 'empty'
+             WHEN contains(html, 'Access check in progress') THEN 'blocked' ELSE 'ok' END AS capture_state
+        FROM detail_pages"""
+
+ORACLE_SQL: dict[str, str] = {
+    "filter_area": FILTER_AREA_SQL,
+    "filter_offering": FILTER_OFFERING_SQL,
+    "filter_price": FILTER_PRICE_SQL,
+    "filter_availability": FILTER_AVAILABILITY_SQL,
+    "filter_construction_period": FILTER_CONSTRUCTION_PERIOD_SQL,
+    "filter_energy_label": FILTER_ENERGY_LABEL_SQL,
+    "filter_object_type": FILTER_OBJECT_TYPE_SQL,
+    "filter_zoning": FILTER_ZONING_SQL,
+    "filter_listing_type": FILTER_LISTING_TYPE_SQL,
+    "filter_published": FILTER_PUBLISHED_SQL,
+    "filter_text": FILTER_TEXT_SQL,
     "search": SEARCH_SQL,
-    "count_matches": f"SELECT count(*) AS total, 'eq' AS relation FROM ({SEARCH_SQL})",
+    "count_matches": COUNT_MATCHES_SQL,
     "facet_counts": FACET_SQL,
     "sort_results": SORTED_SQL,
-    "page_results": f"SELECT * FROM ({SORTED_SQL}) WHERE rank BETWEEN 16 AND 30",
-    "bucket_construction_year": f"""SELECT listing_id, seq, construction_year, {PERIOD_CASE} AS period
-        FROM observations WHERE listing_id IS NOT NULL""",
-    "require_listing_id": f"SELECT listing_id, offering_type, observed_at, seq FROM {VALID_OBS}",
-    "consolidate_price": f"""SELECT listing_id, offering_type, seq,
-        TRY_CAST(coalesce(rent_price, asking_price, price) AS DECIMAL(10,2)) AS price_value FROM {VALID_OBS}""",
+    "page_results": PAGE_RESULTS_SQL,
+    "bucket_construction_year": BUCKET_CONSTRUCTION_YEAR_SQL,
+    "require_listing_id": REQUIRE_LISTING_ID_SQL,
+    "consolidate_price": CONSOLIDATE_PRICE_SQL,
     "hash_rows": HASH_ROWS_SQL,
     "detect_changes_append": DETECT_CHANGES_APPEND_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
-    "current_state": """SELECT d.offering_type, d.listing_id, d.address_city, d.property_type, s.snapshot_id,
-        s.snapshot_ts, s.status, s.price, s.details_jsonb
-        FROM listing_dim d JOIN snapshot_history s ON s.snapshot_id = d.current_snapshot_id""",
-    "link_current_snapshot": f"""SELECT d.* EXCLUDE (current_snapshot_id), l.snapshot_id AS current_snapshot_id
-        FROM listing_dim d LEFT JOIN ({LATEST_SNAPSHOT_SQL}) l USING (offering_type, listing_id)""",
+    "current_state": CURRENT_STATE_SQL,
+    "link_current_snapshot": LINK_CURRENT_SNAPSHOT_SQL,
     "enqueue_active": ENQUEUE_SQL,
     "evict_inactive": EVICT_SQL,
     "maintain_queue": MAINTAIN_SQL,
     "claim_due": CLAIM_SQL,
     "classify_responses": CLASSIFY_SQL,
     "backfill_listings": BACKFILL_LISTINGS_SQL,
-    "read_pages": "SELECT run_id, seq, offering_type, listing_id, captured_at, html, coalesce(length(html), 0) AS n_chars FROM detail_pages",
-    "flag_bad_captures": """SELECT run_id, seq, offering_type, listing_id,
-        CASE WHEN html IS NULL OR length(html) = 0 THEN 'empty'
-             WHEN contains(html, 'Access check in progress') THEN 'blocked' ELSE 'ok' END AS capture_state
-        FROM detail_pages""",
+    "read_pages": READ_PAGES_SQL,
+    "flag_bad_captures": FLAG_BAD_CAPTURES_SQL,
 }

@@ -34,7 +34,7 @@ from ..sources.sinks import read_quarantine, write_csv, write_json, write_quaran
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
-from .tables import DEFAULT_AS_OF, read_table, spread, table_path
+from .tables import DEFAULT_AS_OF, read_table, spread, stage, table_path
 
 # The standard search of the reports: rentals in one town, 1000 to 2500 a
 # month, energy label A to C, houses and apartments, single listings.
@@ -365,7 +365,7 @@ def hash_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _changes(spark, root, on_revert):
     prepared = H.prepare_observations(_valid_obs(spark, root))
-    hashed = H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))
+    hashed = stage(H.history_rows(H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))), "digested")
     return H.detect_changes(
         hashed, read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"), on_revert
     )
