@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonenc import json_object, json_value
 from ..schemas import DIMENSION_COLUMNS, SNAPSHOT_ID_FACTOR, STATIC_TYPES
+from .chunked import CHUNK, carry_across_chunks, with_chunks
 
 # The static columns the legacy log has; a listing's "address group".
 LEGACY_STATIC = [
@@ -85,8 +86,15 @@ def backfill_snapshots(legacy: DataFrame, details: DataFrame) -> DataFrame:
     payload = F.struct(*[c for c in rows.columns if c not in ("offering_type", "property_id", "row_hash")])
     kept = rows.groupBy("offering_type", "property_id", "row_hash").agg(F.min_by(payload, order).alias("r"))
     kept = kept.select("offering_type", "property_id", "row_hash", "r.*")
-    w = Window.partitionBy("offering_type", "property_id").orderBy("created_at", "record_id", "_detail_rec")
-    versioned = kept.withColumn("version", F.row_number().over(w).cast("int"))
+    # Versions count states in time order.  A property with very many states
+    # is numbered per day of creation (one window per property and day), and
+    # the counts of its earlier days are carried in from a per-day summary.
+    keys = ["offering_type", "property_id"]
+    kept = with_chunks(kept.withColumn("_day", F.unix_date(F.to_date("created_at"))), "_day", 1)
+    w = Window.partitionBy(*keys, CHUNK).orderBy("created_at", "record_id", "_detail_rec")
+    kept = carry_across_chunks(kept.withColumn("_rank", F.row_number().over(w)), keys,
+                               [F.count(F.lit(1)).alias("n")], {"n": "sum"})
+    versioned = kept.withColumn("version", (F.coalesce(F.col("prior_n"), F.lit(0)) + F.col("_rank")).cast("int"))
     return versioned.select(
         "offering_type",
         (F.col("property_id") * F.lit(SNAPSHOT_ID_FACTOR) + F.col("version")).cast("bigint").alias("snapshot_id"),

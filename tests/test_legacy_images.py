@@ -35,6 +35,19 @@ def test_legacy_hash_skips_nulls(spark):
     assert r.snapshot_id == 5 * 4294967296 + 1
 
 
+def test_versions_run_in_time_order_within_and_across_days(spark):
+    base = {"property_id": 5, "offering_type": "rent", "updated_at": day(1)}
+    at = [dt.datetime(2022, 1, 1, 9), dt.datetime(2022, 1, 1, 9), dt.datetime(2022, 1, 1, 18),
+          dt.datetime(2022, 1, 3, 7), dt.datetime(2022, 1, 3, 7), dt.datetime(2022, 1, 4, 12)]
+    rows = [{**base, "record_id": 10 + i, "status": "Available", "rent_price": 1000.0 + i, "created_at": t}
+            for i, t in enumerate(at)]
+    rows.append({**base, "record_id": 30, "status": "Available", "rent_price": 1001.0, "created_at": day(5)})
+    snaps = M.backfill_snapshots(legacy(spark, rows), details(spark, [])).collect()
+    got = sorted((r.version, r.price) for r in snaps)
+    assert [v for v, _ in got] == [1, 2, 3, 4, 5, 6]
+    assert [float(p) for _, p in got] == [1000.0, 1001.0, 1002.0, 1003.0, 1004.0, 1005.0]
+
+
 def test_earliest_address_group_wins(spark):
     base = {"property_id": 5, "offering_type": "rent", "updated_at": day(1)}
     log = legacy(spark, [
