@@ -106,37 +106,72 @@ def _stored_and_appended(spark: SparkSession, stored: str, appended_root: str, b
     return snapshots
 
 
-def _history_writer(state: str, dimension_path: str, snapshots_path: str, width: int):
+# A history stream writes a full dimension every this many batches; reads
+# merge at most this many per-batch deltas on top of the last full copy.
+COMPACT_EVERY = 8
+KEY = ["offering_type", "listing_id"]
+
+
+def current_dimension(spark: SparkSession, state: str, dimension_path: str, before: int | None = None) -> DataFrame:
+    """The dimension as committed by the batches before ``before`` (all when None).
+
+    It is the last full copy (or the stored dimension) with the later
+    per-batch deltas on top: per listing, the row of the latest batch wins.
+    The merge is a partial aggregation, so no listing's rows meet in one task.
+    """
+    def committed(folder):
+        return [b for b in _committed_batches(spark, os.path.join(state, folder)) if before is None or b < before]
+
+    fulls = committed("dimension_full")
+    start = fulls[-1] if fulls else -1
+    base_path = os.path.join(state, "dimension_full", f"batch={start}") if fulls else dimension_path
+    base = spark.read.schema(DIMENSION_DDL).parquet(base_path)
+    deltas = [b for b in committed("dimension") if b > start]
+    if not deltas:
+        return base
+    parts = base.withColumn("_batch", F.lit(start))
+    for b in deltas:
+        delta = spark.read.schema(DIMENSION_DDL).parquet(os.path.join(state, "dimension", f"batch={b}"))
+        parts = parts.unionByName(delta.withColumn("_batch", F.lit(b)))
+    row = F.struct(*[c for c in base.columns if c not in KEY])
+    latest = parts.groupBy(*KEY).agg(F.max_by(row, "_batch").alias("_row"))
+    return latest.select(*KEY, "_row.*").select(*base.columns)
+
+
+def _history_writer(state: str, dimension_path: str, snapshots_path: str, width: int, compact_every: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dim_root = os.path.join(state, "dimension")
         snap_root = os.path.join(state, "snapshots")
-        earlier = [b for b in _committed_batches(spark, dim_root) if b < batch_id]
-        if earlier:
-            dimension = spark.read.schema(DIMENSION_DDL).parquet(os.path.join(dim_root, f"batch={earlier[-1]}"))
-        else:
-            dimension = spark.read.schema(DIMENSION_DDL).parquet(dimension_path)
+        keys = batch.select(*KEY).where(F.col("listing_id").isNotNull()).distinct()
+        dimension = current_dimension(spark, state, dimension_path, before=batch_id).join(keys, KEY, "left_semi")
         appended_batches = [b for b in _committed_batches(spark, snap_root) if b < batch_id]
-        snapshots = _stored_and_appended(spark, snapshots_path, snap_root, appended_batches)
+        snapshots = _stored_and_appended(spark, snapshots_path, snap_root, appended_batches).join(keys, KEY, "left_semi")
         upd = update_history(batch, dimension, snapshots, width=width, persist=False)
         upd.appended.write.mode("overwrite").parquet(os.path.join(snap_root, f"batch={batch_id}"))
-        upd.dimension.write.mode("overwrite").parquet(os.path.join(dim_root, f"batch={batch_id}"))
+        upd.dimension.write.mode("overwrite").parquet(os.path.join(state, "dimension", f"batch={batch_id}"))
+        if batch_id % compact_every == compact_every - 1:
+            full = current_dimension(spark, state, dimension_path, before=batch_id + 1)
+            full.write.mode("overwrite").parquet(os.path.join(state, "dimension_full", f"batch={batch_id}"))
     return apply
 
 
 def start_history_stream(
     spark: SparkSession, path: str, dimension_path: str, snapshots_path: str, state: str, checkpoint: str,
     max_files: int = 1, available_now: bool = True, width: int = DEFAULT_CHUNK_WIDTH,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Apply an observation stream to history and dimension after each micro-batch.
 
-    Batch ``n`` reads the dimension of the last committed batch before it and
-    the snapshots appended so far, and writes its own folders; a replayed
-    batch rewrites exactly those folders, so replays change nothing.
-    Observations at or before a listing's last applied position are set aside.
+    Batch ``n`` reads, for the listings it holds only, the dimension as the
+    batches before it left it and the snapshots so far, and writes its own
+    folders: the appended snapshots and the changed dimension rows (a delta),
+    plus a full dimension every ``compact_every`` batches.  Its cost follows
+    the batch, not the whole dimension.  A replayed batch rewrites exactly
+    its own folders, so replays change nothing.  Observations at or before a
+    listing's last applied position are set aside.
     """
     obs = read_folder_stream(spark, path, OBSERVATION_DDL, max_files)
-    writer = obs.writeStream.foreachBatch(_history_writer(state, dimension_path, snapshots_path, width)).option(
+    writer = obs.writeStream.foreachBatch(_history_writer(state, dimension_path, snapshots_path, width, compact_every)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -145,12 +180,7 @@ def start_history_stream(
 
 def read_history_state(spark: SparkSession, state: str, dimension_path: str, snapshots_path: str) -> tuple[DataFrame, DataFrame]:
     """The latest dimension and all snapshots a history stream has committed."""
-    dim_root = os.path.join(state, "dimension")
-    batches = _committed_batches(spark, dim_root)
-    if batches:
-        dimension = spark.read.schema(DIMENSION_DDL).parquet(os.path.join(dim_root, f"batch={batches[-1]}"))
-    else:
-        dimension = spark.read.schema(DIMENSION_DDL).parquet(dimension_path)
+    dimension = current_dimension(spark, state, dimension_path)
     snap_root = os.path.join(state, "snapshots")
     snapshots = _stored_and_appended(spark, snapshots_path, snap_root, _committed_batches(spark, snap_root))
     return dimension, snapshots

@@ -1,7 +1,9 @@
 """Writers and streams: layouts, last-write-wins, append, formats, stream equals batch."""
 
 import os
+import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,21 +65,34 @@ def test_delete_cascade_writes_pruned_tables(spark, tmp_path):
     assert sorted(os.listdir(tmp_path / "db")) == ["listing_dim", "refresh_queue", "snapshot_history"]
 
 
+def _split_by_arrival(source: str, folder, parts: int) -> str:
+    """The table as ``parts`` files in arrival order, written oldest first."""
+    table = pq.read_table(source).sort_by("seq")
+    folder.mkdir()
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), str(folder / f"part-{i:02d}.parquet"))
+        time.sleep(0.05)
+    return str(folder)
+
+
 def test_history_stream_equals_the_batch_update(spark, sf001, tmp_path):
     dim_path, snap_path = table_path(sf001, "listing_dim"), table_path(sf001, "snapshot_history")
+    feed = _split_by_arrival(table_path(sf001, "observations"), tmp_path / "feed", 4)
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
-    q = STREAM.start_history_stream(spark, table_path(sf001, "observations"), dim_path, snap_path, state, ck)
-    q.awaitTermination()
-    q = STREAM.start_history_stream(spark, table_path(sf001, "observations"), dim_path, snap_path, state, ck)
-    q.awaitTermination()
+    for _ in range(2):  # the second run restarts from the checkpoint with nothing new
+        STREAM.start_history_stream(spark, feed, dim_path, snap_path, state, ck, compact_every=3).awaitTermination()
+    assert len([n for n in os.listdir(os.path.join(state, "dimension")) if n.startswith("batch=")]) == 4
+    assert os.listdir(os.path.join(state, "dimension_full")) == ["batch=2"]
     streamed, snaps = STREAM.read_history_state(spark, state, dim_path, snap_path)
     batch = update_history(read_table(spark, sf001, "observations"), read_table(spark, sf001, "listing_dim"),
                            read_table(spark, sf001, "snapshot_history"))
     cols = DIMENSION_COLUMNS
     assert streamed.select(*cols).exceptAll(batch.dimension.select(*cols)).count() == 0
     assert batch.dimension.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
-    assert snaps.count() == batch.snapshots.count()
-    assert snaps.where(F.col("snapshot_id").isNull()).count() == 0
+    snap_cols = ["snapshot_id", "listing_id", "version", "row_hash", "status", "price"]
+    assert snaps.select(*snap_cols).exceptAll(batch.snapshots.select(*snap_cols)).count() == 0
+    assert batch.snapshots.select(*snap_cols).exceptAll(snaps.select(*snap_cols)).count() == 0
 
 
 def test_json_export_round_trips_nested_listings(spark, sf001):
