@@ -1,7 +1,7 @@
 """Ask the whole corpus about every word, window or phrase of every document.
 
 A corpus has billions of such keys, so one row for each of them would cost far
-more than the texts.  Here documents are dealt into blocks of about 16 MB by
+more than the texts.  Here documents are dealt into blocks of about 8 MB by
 ascending id.  A block sends each of its distinct keys once, packed by hash range;
 a task gathers one range from all blocks, works out an answer for each key, and
 sends the answers back in the order of the keys, without repeating them.  A key
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass
@@ -118,7 +118,7 @@ def _unpack(data) -> np.ndarray:
 def in_blocks(docs: DataFrame, marks: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal documents (doc_id long, text) into blocks by ascending doc_id.
 
-    The block limits are quantiles of the ids, one number for each 16 MB of text.
+    The block limits are quantiles of the ids, one number for each 8 MB of text.
     Rows of one doc_id share a block; rows without doc_id go to the first one.
     ``marks`` (doc_id) are sent to the block of the document of that id, as rows
     whose column ``marked`` is true.
