@@ -24,7 +24,7 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 #: Bytes of text handled at once; a longer text is still handled whole.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = (1 << 19) - 1
 
 #: Words are what lies between ASCII white space: [^\x20\x09-\x0D]+
 SPACED_WORDS = np.ones(256, bool)
