@@ -12,7 +12,7 @@ the one that merging pairs by rank, the definition of BPE, arrives at.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import table_path
-from .textarrays import mix
+from .textarrays import RollingHash, TextBlock, byte_values, mix, text_blocks
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _NEVER = np.int32(1 << 30)
 _FACTOR = 0x9E3779B97F4A7C15
-#: No piece joins text across these borders: before spaces, and around line breaks.
-_WORDS = re.compile(r"\n| *[^ \n]+| +")
+#: Bytes of text whose words are looked up at once.
+PART_BYTES = 3 << 20
 
 
 class SortedKeys:
@@ -159,10 +159,10 @@ def _encode_equal(v: Vocabulary, chars: np.ndarray) -> tuple[np.ndarray, np.ndar
     return last[:, 1:], on_path[:, 1:]
 
 
-def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The piece ids of all words, one after another, and where each word's begin and end."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+def encode_words(v: Vocabulary, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of words, given as their joined UTF-8 bytes and the size of each; and where each word's ids begin and end."""
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    lengths = np.diff(np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[np.concatenate([[0], np.cumsum(sizes)])])
     # A space becomes the mark that stands for it; that mark itself has no piece and is spelt in bytes.
     chars = np.where(chars == 0x20, ord(SPACE), np.where(chars == ord(SPACE), 0x110000, chars)).astype(np.uint32)
     starts = np.cumsum(lengths) - lengths
@@ -176,7 +176,7 @@ def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarra
             found = last[row, at]
             for r, p in zip(row[found == -2], at[found == -2]):
                 char = SPACE if matrix[r, p] == 0x110000 else chr(matrix[r, p])
-                spelt = np.frombuffer(char.encode("utf-8", "surrogatepass"), np.uint8).astype(np.int32) + v.bytes_from
+                spelt = np.frombuffer(char.encode(), np.uint8).astype(np.int32) + v.bytes_from
                 word.append(np.full(len(spelt), part[r]))
                 place.append(np.full(len(spelt), p))
                 ids.append(spelt)
@@ -185,7 +185,7 @@ def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarra
             ids.append(found[found >= 0])
     word, place, ids = map(np.concatenate, (word, place, ids))
     order = np.lexsort((place, word))
-    return ids[order], np.searchsorted(word[order], np.arange(len(words) + 1))
+    return ids[order], np.searchsorted(word[order], np.arange(len(sizes) + 1))
 
 
 def _take_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,42 +195,61 @@ def _take_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return values[np.repeat(starts - totals[:-1], sizes) + np.arange(totals[-1])], totals
 
 
+def _cut_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some texts, each with a space before it; where words start and end; each text's range of words.
+
+    No piece goes on after a space run's end into the next run, nor across a line
+    break, so a word is a run of spaces with what follows it, or a single line break.
+    """
+    filled = np.diff(block.offsets) > 0
+    data = np.insert(block.data, block.offsets[:-1][filled], 0x20)
+    limits = block.offsets + np.concatenate([[0], np.cumsum(filled)])
+    space, line = data == 0x20, data == 0x0A
+    new = line.copy()
+    new[1:] |= line[:-1] | (space[1:] & ~space[:-1])
+    new[limits[:-1][filled]] = True
+    starts = np.flatnonzero(new)
+    return data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, limits)
+
+
 class WordCodes:
-    """Piece ids of the words that a task has met so far, up to a bounded number of them."""
+    """Piece ids of the words that a task has met so far; it starts afresh once they are too many."""
 
-    def __init__(self, vocabulary: Vocabulary, most: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, most: int = 500_000):
         self.vocabulary, self.most = vocabulary, most
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def numbers(self, words: list[str]) -> np.ndarray:
-        """The place of each word in ``ends``, whose piece ids lie between that end and the next one."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.clear()
-            new = words
-        ids, ends = encode_words(self.vocabulary, new)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """Piece ids of each text, for a few texts at a time.
+
+        All words that are new are encoded together, since few long passes cost less
+        than many short ones.  A text gets a leading space, as the vocabulary expects,
+        unless it is empty.
+        """
+        if len(self.hashes) > self.most:
+            self.__init__(self.vocabulary, self.most)
+        parts, new, sizes = [], [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
+        for block in text_blocks(texts, PART_BYTES):
+            data, starts, ends, offsets = _cut_words(block)
+            hashes = RollingHash(byte_values(data)).spans(starts, ends)
+            distinct, first = np.unique(hashes, return_index=True)
+            at = np.searchsorted(self.hashes, distinct)
+            unknown = np.append(self.hashes, 0)[at] != distinct
+            unknown |= at == len(self.hashes)
+            first = first[unknown]
+            new.append(_take_ranges(data, starts[first], ends[first])[0])
+            sizes.append(ends[first] - starts[first])
+            self.places = np.insert(self.places, at[unknown], len(self.hashes) + np.arange(len(first)))
+            self.hashes = np.insert(self.hashes, at[unknown], distinct[unknown])
+            parts.append((hashes, offsets))
+        ids, ends = encode_words(self.vocabulary, np.concatenate(new), np.concatenate(sizes))
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
         self.ids = np.concatenate([self.ids, ids])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-
-def encode_texts(codes: WordCodes, texts: pa.Array) -> pa.ListArray:
-    """Piece ids of each text; a text gets a leading space, as the vocabulary expects, unless it is empty."""
-    words, counts = [], []
-    for text in texts.to_pylist():
-        found = _WORDS.findall(" " + text) if text else []
-        words += found
-        counts.append(len(found))
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    word = codes.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-    ids, totals = _take_ranges(codes.ids, codes.ends[word], codes.ends[word + 1])
-    offsets = totals[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        for hashes, offsets in parts:
+            word = self.places[np.searchsorted(self.hashes, hashes)]
+            ids, totals = _take_ranges(self.ids, self.ends[word], self.ends[word + 1])
+            yield pa.ListArray.from_arrays(pa.array(totals[offsets], pa.int32()), pa.array(ids, pa.int32()))
 
 
 def decode_ids(v: Vocabulary, ids: pa.ListArray) -> pa.Array:
@@ -243,14 +262,6 @@ def decode_ids(v: Vocabulary, ids: pa.ListArray) -> pa.Array:
     return pa.array([data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(starts, ends)], pa.string())
 
 
-def _slices(batches, column: int, max_bytes: int = 8 << 20):
-    """Cut batches so that the texts handled at once stay small."""
-    for batch in batches:
-        rows = max(1, int(batch.num_rows * max_bytes / max(batch.column(column).nbytes, 1)))
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
 def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode whole texts with the vocabulary in a SentencePiece model file.
 
@@ -264,13 +275,13 @@ def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str =
 
     def encode_batches(batches):
         codes = WordCodes(v)
-        for batch in _slices(batches, 1):
-            ids = encode_texts(codes, batch.column(1))
-            sizes = pc.list_value_length(ids).cast(pa.int64())
-            missing = batch.column(1).is_null()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pc.if_else(missing, None, ids), sizes], ["doc_id", "pieces", "n_pieces"]
-            )
+        for batch in batches:
+            first = 0
+            for ids in codes.encode(batch.column(1)):
+                rows = batch.slice(first, len(ids))
+                first += len(ids)
+                pieces = pc.if_else(rows.column(1).is_null(), None, ids)
+                yield pa.RecordBatch.from_arrays([rows.column(0), pieces, pc.list_value_length(ids).cast(pa.int64())], ["doc_id", "pieces", "n_pieces"])
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -281,10 +292,13 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add to rows with ``pieces`` the text they stand for; the exact inverse of ``encode``."""
     v = read_vocabulary(vocabulary)
 
-    @F.pandas_udf("string")
-    def text_of(ids):
-        lists = pa.array(ids, pa.list_(pa.int32()))
-        return pc.if_else(lists.is_null(), None, decode_ids(v, lists.fill_null([]))).to_pandas()
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        parts, rows = [], max(1, int(len(ids) * 500_000 / max(len(ids.flatten()), 1)))
+        for first in range(0, len(ids), rows):
+            part = ids.slice(first, rows)
+            parts.append(pc.if_else(part.is_null(), None, decode_ids(v, part.fill_null([]))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn("text", text_of("pieces"))
 
