@@ -36,11 +36,11 @@ def plain_number_text(c) -> Column:
 
     ``1500.0`` gives ``"1500.0"`` and ``1.0E7`` gives ``"10000000.0"``: the
     value goes through a decimal, trailing zeros are dropped and one digit is
-    kept after the point.  Values outside DECIMAL(38,9) fall back to Spark's
-    own rendering.
+    kept after the point.  Values below 1 keep up to 38 decimals.  Only values
+    that no decimal can hold fall back to Spark's own rendering.
     """
     c = col_of(c)
-    as_decimal = c.try_cast("decimal(38,9)").cast("string")
+    as_decimal = F.when(F.abs(c) < 1, c.try_cast("decimal(38,38)").cast("string")).otherwise(c.try_cast("decimal(38,9)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"0+$", ""), r"\.$", ".0")
     slow = F.coalesce(trimmed, c.cast("string"))
     return F.when(c.isNull(), F.lit(None).cast("string")).when(plain_range(c), c.cast("string")).otherwise(slow)

@@ -20,9 +20,10 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 PAGE_FACTS = StructType([
+    StructField("parsed", BooleanType()),
     StructField("title", StringType()),
     StructField("headline", StringType()),
     StructField("description_parts", ArrayType(StringType())),
@@ -83,7 +84,11 @@ class _TreeBuilder(HTMLParser):
             self.cur = node.parent
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        children = self.cur.children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def _elements(node):
@@ -103,13 +108,26 @@ def _first_text(node):
 
 
 def _texts_below(node):
-    """Text nodes of descendant elements, excluding ``node``'s own text."""
-    out = []
-    for el in _elements(node):
-        out.extend(c for c in el.children if isinstance(c, str))
+    """Text nodes of descendant elements in document order, without ``node``'s own text."""
+    out, stack = [], [(c, False) for c in reversed(node.children)]
+    while stack:
+        child, below = stack.pop()
+        if isinstance(child, _Node):
+            stack.extend((c, True) for c in reversed(child.children))
+        elif below:
+            out.append(child)
     return out
 
 
+def _inside(node, containers):
+    """Whether any element around ``node`` is one of ``containers``."""
+    while node.parent is not None:
+        node = node.parent
+        if any(node is c for c in containers):
+            return True
+    return False
+
+
 def _dd_values(dt_node):
     """Values of the ``dd`` siblings after a ``dt``: first direct span text,
     first span text at any depth, first direct text."""
@@ -152,6 +170,7 @@ def page_facts(html: str | None) -> dict | None:
         return None
     title = headline = meta = None
     parts: list[str] = []
+    containers: list[_Node] = []
     features = []
     for el in _elements(builder.root):
         tag = el.tag
@@ -167,12 +186,14 @@ def page_facts(html: str | None) -> dict | None:
                     if t is not None and "€" in t:
                         headline = t
                         break
-            if "data-headlessui-state" in el.attrs and "listing-description-text" in cls:
+            if "data-headlessui-state" in el.attrs and "listing-description-text" in cls and not _inside(el, containers):
+                containers.append(el)
                 parts.extend(p.strip() for p in _texts_below(el))
         elif tag == "dt":
             span, deep, direct = _dd_values(el)
             features.append({"label": _first_text(el), "span": span, "deep_span": deep, "direct": direct})
     return {
+        "parsed": True,
         "title": title if title is not None else "",
         "headline": headline if headline is not None else "",
         "description_parts": [p for p in parts if p],
@@ -183,7 +204,11 @@ def page_facts(html: str | None) -> dict | None:
 
 @pandas_udf(PAGE_FACTS)
 def parse_page(html: pd.Series) -> pd.DataFrame:
-    """Vectorised wrapper: one facts struct per page, NULL for empty markup."""
+    """Vectorised wrapper: one facts struct per page; ``parsed`` is false for markup that cannot be read."""
     rows = [page_facts(h) for h in html]
-    empty = {"title": None, "headline": None, "description_parts": None, "meta_description": None, "features": None}
+    empty = {"parsed": False, "title": None, "headline": None, "description_parts": None, "meta_description": None, "features": None}
     return pd.DataFrame([r if r is not None else empty for r in rows], columns=list(empty))
+
+
+# Marked so that Spark keeps filters above it: pushed below, they would parse each page again.
+parse_page = parse_page.asNondeterministic()

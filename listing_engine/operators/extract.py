@@ -198,11 +198,14 @@ def _offering_detail_columns() -> dict[str, Column]:
     return {f: F.when(is_rent, rent[f]).otherwise(buy[f]).cast("string") for f in DETAIL_FIELDS}
 
 
-def extract_by_offering(with_status: DataFrame) -> DataFrame:
-    """Rent pages with the rent rules, buy pages with the buy rules, in one projection."""
+def extract_by_offering(with_status: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rent pages with the rent rules, buy pages with the buy rules, in one projection.
+
+    ``keep`` names further columns of the pages that the result has too.
+    """
     cols = _offering_detail_columns()
     known = with_status.where(F.col("offering_type").isin("rent", "buy"))
-    return known.select(*PAGE_KEY, *[cols[f].alias(f) for f in DETAIL_FIELDS])
+    return known.select(*PAGE_KEY, *[cols[f].alias(f) for f in DETAIL_FIELDS], *keep)
 
 
 def extract_description(parsed: DataFrame) -> DataFrame:
@@ -281,12 +284,12 @@ def page_outcomes(pages: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
     rows = screened.select(*PAGE_KEY, *base, *[fields[f].alias(f) for f in DETAIL_FIELDS], "description")
     cleaned = mark_partial(clean_text(clean_numbers(rows)))
     detail_cols = [*DETAIL_FIELDS, "description", "property_id", "partial"]
-    extracted = F.col("facts").isNotNull() & F.col("passed") & F.col("offering_type").isin("rent", "buy")
+    extracted = F.col("facts.parsed") & F.col("passed") & F.col("offering_type").isin("rent", "buy")
     joined = cleaned.select(*PAGE_KEY, *base, F.when(extracted, F.struct(*detail_cols)).alias("detail"))
     outcome = (
         F.when(F.col("capture_state") == "empty", F.lit("empty"))
         .when(F.col("capture_state") == "blocked", F.lit("blocked"))
-        .when(F.col("facts").isNull(), F.lit("error"))
+        .when(~F.coalesce("facts.parsed", F.lit(False)), F.lit("error"))
         .when(~F.col("passed"), F.lit("rejected"))
         .when(F.col("detail").isNull(), F.lit("error"))
         .when(F.col("detail.partial"), F.lit("partial"))

@@ -176,24 +176,37 @@ def stored_positions(dimension: DataFrame) -> DataFrame:
     ).where(F.col("last_seen_at").isNotNull())
 
 
-def prepare_observations(obs: DataFrame, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def prepare_observations(obs: DataFrame, width: int = DEFAULT_CHUNK_WIDTH, by_time: bool = False) -> DataFrame:
     """Exact repeats removed once, rows hash-partitioned by listing and chunk.
 
     Every later per-listing step (digest, late rule, change labels) reuses
     this partitioning, so the whole history update shuffles the observations
-    once, and a hot listing is spread over its chunks.
+    once, and a hot listing is spread over its chunks.  ``by_time`` cuts chunks by
+    observation time, in seconds, for scans in that order.
     """
-    rows = with_chunks(obs, "seq", width)
+    rows = with_chunks(obs, F.unix_seconds("observed_at") if by_time else "seq", width)
     return rows.repartition(*KEY, CHUNK).dropDuplicates()
 
 
-def drop_late(
-    obs: DataFrame, dimension: DataFrame | None, width: int = DEFAULT_CHUNK_WIDTH
-) -> DataFrame:
-    """Exact repeats removed once, late observations set aside.
+def drop_late(obs: DataFrame, dimension: DataFrame | None, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Exact repeats removed once, late observations left out."""
+    return mark_late(obs, dimension, width).where("NOT late").drop("late")
+
+
+def drop_stored(rows: DataFrame, dimension: DataFrame | None) -> DataFrame:
+    """Leave out observations at or before the stored position of their listing."""
+    rows = rows.withColumn("_pos", position())
+    if dimension is None:
+        return rows
+    known = rows.join(stored_positions(dimension), KEY, "left")
+    return known.where("stored_pos IS NULL OR _pos > stored_pos").drop("stored_pos")
+
+
+def mark_late(obs: DataFrame, dimension: DataFrame | None, width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Exact repeats removed once; ``late`` marks late observations.
 
     Late: at or before, in ``(observed_at, seq)`` order, the stored position or
-    any earlier arrival (smaller ``seq``) of the same listing.  What remains
+    any earlier arrival (smaller ``seq``) of the same listing.  What is not late
     is in the same order by ``seq`` and by ``(observed_at, seq)``.  Rows keep
     a ``_chunk`` column for the scans that follow.
     """
@@ -207,7 +220,7 @@ def drop_late(
     # greatest() skips NULLs; a row is late when some earlier position reaches it.
     reach = F.greatest(F.col("stored_pos"), F.col("prior_chunk_pos"), F.col("_prior_pos"))
     on_time = reach.isNull() | (F.col("_pos") > reach)
-    return rows.where(on_time).drop("_prior_pos", "prior_chunk_pos", "stored_pos")
+    return rows.withColumn("late", ~on_time).drop("_prior_pos", "prior_chunk_pos", "stored_pos")
 
 
 def detect_changes(
@@ -216,6 +229,7 @@ def detect_changes(
     dimension: DataFrame | None = None,
     on_revert: str = "append",
     width: int = DEFAULT_CHUNK_WIDTH,
+    by_time: bool = False,
 ) -> DataFrame:
     """Label each on-time observation ``new``, ``changed``, ``unchanged`` or ``rejected``.
 
@@ -223,16 +237,21 @@ def detect_changes(
     listing may return to an earlier state.  ``reject``: a hash may be recorded
     once per listing (stored snapshots included); a repeat is unchanged when
     it equals the current state and rejected otherwise.
+
+    A batch is taken in order of arrival, as a stream would be, and observations
+    that arrive after a later one are left out.  With ``by_time`` it is taken in
+    order of observation, and only those at or before the stored position are left
+    out; the rows must then have been prepared with ``by_time`` too.
     """
     if on_revert not in ("append", "reject"):
         raise ValueError("on_revert must be 'append' or 'reject'")
-    rows = drop_late(hashed, dimension, width)
+    rows = drop_stored(hashed, dimension) if by_time else drop_late(hashed, dimension, width)
     latest = latest_snapshot(snapshots).select(*KEY, F.col("row_hash").alias("stored_hash"))
-    in_chunk = ["seq"]
+    in_chunk = ["_pos"]
     if on_revert == "append":
         rows = rows.withColumn("_prev", F.lag("row_hash").over(Window.partitionBy(*KEY, CHUNK).orderBy(*in_chunk)))
         rows = carry_across_chunks(
-            rows, KEY, [F.max_by("row_hash", "seq").alias("last_hash")], {"last_hash": "last"}, latest
+            rows, KEY, [F.max_by("row_hash", "_pos").alias("last_hash")], {"last_hash": "last"}, latest
         )
         prev = F.coalesce(F.col("_prev"), F.col("prior_last_hash"), F.col("stored_hash"))
         change = (
@@ -245,12 +264,12 @@ def detect_changes(
 
     # reject: first occurrence of each hash per listing, counting stored ones.
     stored_hashes = snapshots.select(*KEY, "row_hash").distinct().withColumn("_stored", F.lit(True))
-    occ_chunk = rows.groupBy(*KEY, CHUNK, "row_hash").agg(F.min("seq").alias("_chunk_first"))
-    occ_key = occ_chunk.groupBy(*KEY, "row_hash").agg(F.min("_chunk_first").alias("_first_seq"))
+    occ_chunk = rows.groupBy(*KEY, CHUNK, "row_hash").agg(F.min("_pos").alias("_chunk_first"))
+    occ_key = occ_chunk.groupBy(*KEY, "row_hash").agg(F.min("_chunk_first").alias("_first_pos"))
     occ_key = occ_key.join(stored_hashes, [*KEY, "row_hash"], "left")
-    occ = occ_chunk.join(occ_key, [*KEY, "row_hash"], "inner").select(*KEY, CHUNK, "row_hash", "_first_seq", "_stored")
+    occ = occ_chunk.join(occ_key, [*KEY, "row_hash"], "inner").select(*KEY, CHUNK, "row_hash", "_first_pos", "_stored")
     rows = rows.join(occ, [*KEY, CHUNK, "row_hash"], "left")
-    is_first = (F.col("seq") == F.col("_first_seq")) & F.col("_stored").isNull()
+    is_first = (F.col("_pos") == F.col("_first_pos")) & F.col("_stored").isNull()
     rows = rows.withColumn("_is_first", is_first)
     first_hash = F.when(F.col("_is_first"), F.col("row_hash"))
     rows = rows.withColumn(
@@ -260,7 +279,7 @@ def detect_changes(
     rows = carry_across_chunks(
         rows,
         KEY,
-        [F.max_by(first_hash, F.when(F.col("_is_first"), F.col("seq"))).alias("last_first"), F.count(F.lit(1)).alias("n")],
+        [F.max_by(first_hash, F.when(F.col("_is_first"), F.col("_pos"))).alias("last_first"), F.count(F.lit(1)).alias("n")],
         {"last_first": "last", "n": "sum"},
         latest,
     )
@@ -274,7 +293,7 @@ def detect_changes(
     )
     out = rows.withColumn("change", change)
     return out.drop(
-        "_first_seq", "_stored", "_is_first", "_state_in_chunk", "_earlier_in_chunk",
+        "_first_pos", "_stored", "_is_first", "_state_in_chunk", "_earlier_in_chunk",
         "prior_last_first", "prior_n", "stored_hash", "_pos",
     )
 
@@ -297,7 +316,7 @@ def append_snapshots(
         recorded = with_chunks(recorded, "seq", width)
     stored_max = snapshots.groupBy(*KEY).agg(F.max("version").alias("stored_version"))
     recorded = recorded.withColumn(
-        "_rank_in_chunk", F.row_number().over(Window.partitionBy(*KEY, CHUNK).orderBy("seq"))
+        "_rank_in_chunk", F.row_number().over(Window.partitionBy(*KEY, CHUNK).orderBy("observed_at", "seq"))
     )
     recorded = carry_across_chunks(recorded, KEY, [F.count(F.lit(1)).alias("n")], {"n": "sum"}, stored_max)
     version = (

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_text
 from ..schemas import (
     BUY_PRICE_COLUMNS,
     FLAT_BUY_COLUMNS,
@@ -253,7 +254,8 @@ def conform_listings(hits: DataFrame) -> DataFrame:
     ``object_type`` becomes ``property_type`` and the relative URL becomes
     ``detail_page_relative_url``.  Nested defaults are ``""``, 0, false and
     the empty array, except the price condition (``per_month``), the price
-    types (``regular``) and the house number suffix (NULL).
+    types (``regular``) and the house number suffix (NULL).  The prices of the
+    other offering stay NULL.
     """
     parsed = hits if "_v" in hits.columns else parse_hits(hits)
     agents = F.expr(
@@ -267,15 +269,18 @@ def conform_listings(hits: DataFrame) -> DataFrame:
         "'is_primary', coalesce(try_variant_get(a, '$.is_primary', 'boolean'), false)))"
     )
     empty_d = F.array().cast("array<double>")
-    price = F.struct(
-        F.coalesce(_get("$.price.rent_price", "array<double>"), empty_d).alias("rent_price"),
-        _text("$.price.rent_price_condition", "per_month").alias("rent_price_condition"),
-        _range("$.price.rent_price_range", False).alias("rent_price_range"),
-        _text("$.price.rent_price_type", "regular").alias("rent_price_type"),
-        F.coalesce(_get("$.price.selling_price", "array<double>"), empty_d).alias("selling_price"),
-        _range("$.price.selling_price_range", False).alias("selling_price_range"),
-        _text("$.price.selling_price_type", "regular").alias("selling_price_type"),
-    )
+    prices = {
+        "rent_price": F.coalesce(_get("$.price.rent_price", "array<double>"), empty_d),
+        "rent_price_condition": _text("$.price.rent_price_condition", "per_month"),
+        "rent_price_range": _range("$.price.rent_price_range", False),
+        "rent_price_type": _text("$.price.rent_price_type", "regular"),
+        "selling_price": F.coalesce(_get("$.price.selling_price", "array<double>"), empty_d),
+        "selling_price_range": _range("$.price.selling_price_range", False),
+        "selling_price_type": _text("$.price.selling_price_type", "regular"),
+    }
+    price = F.struct(*[
+        F.when(F.col("offering_type") == ("rent" if name.startswith("rent") else "buy"), value).alias(name) for name, value in prices.items()
+    ])
     address = F.struct(
         *[_text(f"$.address.{k}").alias(k) for k in
           ("country", "province", "city", "municipality", "wijk", "neighbourhood", "street_name", "house_number")],
@@ -334,7 +339,7 @@ def _flat_common(prefix: str = "listing") -> dict[str, Column]:
         "detail_url": L["detail_page_relative_url"],
         "media_types": F.coalesce(F.array_join(L["available_media_types"], ","), F.lit("")),
         "publish_date": L["publish_date"], "blikvanger_enabled": L["blikvanger"]["enabled"],
-        "crawl_date": F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+        "crawl_date": utc_text("captured_at"),
     }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from ..functions.periods import period_of
 from ..functions.text import python_slug, slug, trim_ws
+from ..functions.times import utc_timestamp
 from ..schemas import CONSTRUCTION_PERIODS, PAGE_SIZE, PUBLICATION_DAYS, UNKNOWN_PERIOD
 from ..session import ensure_checkpoint_dir
 
@@ -77,7 +78,7 @@ def published_predicate(days, as_of: dt.datetime, column: str = "publish_date")
         return F.lit(True)
     if days not in PUBLICATION_DAYS:
         raise ValueError(f"publication age must be one of {PUBLICATION_DAYS} or {NO_PREFERENCE!r}")
-    ts = F.col(column).try_cast("timestamp")
+    ts = utc_timestamp(column)
     end = F.lit(as_of).cast("timestamp")
     return ts.isNotNull() & (ts > end - F.make_dt_interval(F.lit(days))) & (ts <= end)
 
@@ -96,7 +97,8 @@ def text_predicate(text: str | None, column: str = "description") -> Column:
 
 
 def _keep(df: DataFrame, cond: Column) -> DataFrame:
-    return df.where(F.coalesce(cond, F.lit(False)))
+    """Rows where the condition holds; ``where`` drops NULL, and a bare condition can reach the scan."""
+    return df.where(cond)
 
 
 def filter_area(df: DataFrame, areas: Sequence[str]) -> DataFrame:
@@ -194,7 +196,7 @@ class SearchSpec:
             conds.append(text_predicate(self.text))
         out = F.lit(True)
         for c in conds:
-            out = out & F.coalesce(c, F.lit(False))
+            out = out & c
         return out
 
 
@@ -234,10 +236,14 @@ def facet_counts(df: DataFrame, spec: SearchSpec, facets: Sequence[str]) -> Data
     return pairs.where(F.col("value").isNotNull()).groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def result_order(publish_date: str = "publish_date") -> list[Column]:
-    """Newest first (unparseable dates last), then listing id, then arrival."""
-    ts = F.col(publish_date).try_cast("timestamp")
-    return [ts.desc_nulls_last(), F.col("listing_id").asc_nulls_last(), F.col("seq").asc_nulls_last()]
+def result_order(field: str = "publish_date", ascending: bool = False) -> list[Column]:
+    """By ``publish_date`` (as a time) or any other column, then listing id, then arrival.
+
+    Newest or largest first unless ``ascending``; rows without a value come last.
+    """
+    value = utc_timestamp(field) if field == "publish_date" else F.col(field)
+    first = value.asc_nulls_last() if ascending else value.desc_nulls_last()
+    return [first, F.col("listing_id").asc_nulls_last(), F.col("seq").asc_nulls_last()]
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -263,12 +269,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return ranked.withColumn(name, (F.col("_offset") + within + 1).cast("bigint")).drop("_pid", "_mid", "_offset")
 
 
-def sort_results(df: DataFrame, publish_date: str = "publish_date") -> DataFrame:
-    """Every result with its rank: newest first, ties by listing id, then arrival."""
-    return global_rank(df, result_order(publish_date))
+def sort_results(df: DataFrame, field: str = "publish_date", ascending: bool = False) -> DataFrame:
+    """Every result with its rank: newest first by default, ties by listing id, then arrival."""
+    return global_rank(df, result_order(field, ascending))
 
 
-def page_results(df: DataFrame, page: int, size: int = PAGE_SIZE, publish_date: str = "publish_date") -> DataFrame:
+def page_results(df: DataFrame, page: int, size: int = PAGE_SIZE, field: str = "publish_date", ascending: bool = False) -> DataFrame:
     """One page of ordered results with ranks ``(page-1)*size+1 .. page*size``.
 
     Planned as a distributed top-k (``page * size`` rows per task at most),
@@ -276,7 +282,7 @@ def page_results(df: DataFrame, page: int, size: int = PAGE_SIZE, publish_date:
     """
     if page < 1:
         raise ValueError("pages count from 1")
-    order = result_order(publish_date)
+    order = result_order(field, ascending)
     top = df.orderBy(*order).limit(page * size)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return ranked.where(F.col("rank") > (page - 1) * size)

@@ -20,6 +20,7 @@ class HistoryUpdate:
     appended: DataFrame
     changes: DataFrame
     rejected_ids: DataFrame
+    late: DataFrame
 
 
 def update_history(
@@ -60,4 +61,5 @@ def update_history(
     linked = H.link_current_snapshot(upserted, all_snapshots, only=touched)
     if persist:
         linked = stage(linked, "dimension")
-    return HistoryUpdate(linked, all_snapshots, appended, changes, rejected)
+    late = H.mark_late(hashed, dimension, width).where("late").select(*H.HISTORY_COLUMNS)
+    return HistoryUpdate(linked, all_snapshots, appended, changes, rejected, late)

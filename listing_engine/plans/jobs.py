@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_date_text
 from ..operators import extract as X
 from ..operators import history as H
 from ..operators import ingest as I
@@ -107,7 +108,7 @@ def quarantine_rows(outcomes: DataFrame, listings: DataFrame | None) -> DataFram
         bad = bad.join(cities, ["run_id", "offering_type", "listing_id"], "left")
     else:
         bad = bad.withColumn("_city", F.lit(None).cast("string"))
-    bad = X.strip_pages(bad).withColumn("date", F.date_format("captured_at", "yyyy-MM-dd")).withColumn(
+    bad = X.strip_pages(bad).withColumn("date", utc_date_text("captured_at")).withColumn(
         "city", F.coalesce(F.col("_city"), F.lit("Unknown"))
     )
     latest = X.latest_capture(bad, ["date", "city", "listing_id"])
@@ -155,7 +156,7 @@ def refresh_due(
     claimed = stage(claimed, "claimed")
     keys = claimed.select("offering_type", "listing_id")
     mine = pages.where(F.col("captured_at") <= F.lit(as_of).cast("timestamp")).join(
-        F.broadcast(keys), ["offering_type", "listing_id"], "left_semi"
+        keys, ["offering_type", "listing_id"], "left_semi"
     )
     latest = X.latest_capture(mine, ["offering_type", "listing_id"])
     outcomes = stage(X.page_outcomes(latest), "refresh-outcomes")

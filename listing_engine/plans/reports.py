@@ -30,7 +30,7 @@ from ..operators.merge import merge_details
 from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
-from ..sources.sinks import read_quarantine, write_csv, write_json, write_quarantine, write_table
+from ..sources.sinks import CSV_OPTIONS, read_quarantine, write_csv, write_json, write_quarantine, write_table
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
@@ -95,9 +95,7 @@ def _passed(spark, root):
 
 def _extracted(spark, root):
     """Extracted detail text of every passed page, with its description and capture time."""
-    passed = X.extract_description(_passed(spark, root))
-    details = X.extract_by_offering(passed)
-    return details.join(passed.select(*PAGE_COLUMNS, "description", "captured_at"), PAGE_COLUMNS, "left")
+    return X.extract_by_offering(X.extract_description(_passed(spark, root)), keep=["description", "captured_at"])
 
 
 def _cleaned(spark, root):
@@ -202,7 +200,7 @@ def write_table_report(spark: SparkSession, root: str, fmt: str = "parquet") ->
     listings = _listings(spark, root)
     write_table(listings, target, fmt)
     if fmt == "csv":
-        back = spark.read.schema(listings.schema).option("header", True).csv(target)
+        back = spark.read.schema(listings.schema).options(**CSV_OPTIONS).csv(target)
     else:
         back = spark.read.schema(listings.schema).parquet(target)
     return back.select(*LISTING_COLUMNS)
@@ -214,7 +212,7 @@ def export_listing_csv_report(spark: SparkSession, root: str, areas=("Amstel Vee
     listings = _listings(spark, root)
     framed = write_csv(listings, target, list(areas))
     schema = ", ".join(f"`{c}` string" for c in framed.columns)
-    back = spark.read.schema(schema).option("header", True).csv(target)
+    back = spark.read.schema(schema).options(**CSV_OPTIONS).csv(target)
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in framed.dtypes])
 
 
@@ -364,10 +362,10 @@ def hash_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _changes(spark, root, on_revert):
-    prepared = H.prepare_observations(_valid_obs(spark, root))
+    prepared = H.prepare_observations(_valid_obs(spark, root), by_time=True)
     hashed = stage(H.history_rows(H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(prepared))))), "digested")
     return H.detect_changes(
-        hashed, read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"), on_revert
+        hashed, read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"), on_revert, by_time=True
     )
 
 
@@ -383,8 +381,9 @@ def detect_changes_reject_report(spark: SparkSession, root: str) -> DataFrame:
 
 def append_snapshots_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshots plus one per new or changed observation."""
-    all_snaps, _ = H.append_snapshots(read_table(spark, root, "snapshot_history"), _changes(spark, root, "append"))
-    return all_snaps
+    stored = read_table(spark, root, "snapshot_history")
+    _, new = H.append_snapshots(stored, _changes(spark, root, "append"))
+    return stored.select(*new.columns).unionByName(stage(new, "snapshots-appended"))
 
 
 def upsert_listings_report(spark: SparkSession, root: str) -> DataFrame:
@@ -462,8 +461,10 @@ def maintain_queue_report(spark: SparkSession, root: str, as_of: dt.datetime = D
 
 
 def claim_due_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, limit: int = 100) -> DataFrame:
-    """Up to ``limit`` due listings per offering."""
-    return R.claim_due(read_table(spark, root, "refresh_queue"), as_of, limit)[0]
+    """Up to ``limit`` due listings per offering; the queue without them is written to a new folder."""
+    claimed, rest = R.claim_due(read_table(spark, root, "refresh_queue"), as_of, limit)
+    rest.write.parquet(work_path(spark, "queue-after-claim"))
+    return claimed
 
 
 def rentals_on_market(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
