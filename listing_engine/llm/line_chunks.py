@@ -2,7 +2,8 @@
 
 A single line is a poor unit: headings and short remarks repeat by chance.  Here the
 lines themselves decide where a text is cut into chunks: a chunk ends where a hash
-rolling over the hashes of two lines hits one value in three.  Lines put in or taken
+rolling over the hashes of two lines is even and the one before it was odd, so about
+every fourth line and never twice in a row.  Lines put in or taken
 out elsewhere don't move these borders, so a passage is cut alike in every document
 that has it.  Chunks of several lines that occur more than once are compared byte by
 byte, and all but the first of them are removed.
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import stage, table_path
 
-#: One line in so many ends a chunk, on average.
-CHUNK_LINES = 3
 #: Shorter chunks, in bytes, may repeat by chance and stay.
 MIN_CHUNK_BYTES = 40
 
@@ -27,8 +26,8 @@ def _chunks(text: Column) -> Column:
 
     def cut(lines: Column) -> Column:
         n = F.size(lines)
-        rolling = lambda i: F.xxhash64(F.get(lines, i - 2)["hash"], F.get(lines, i - 1)["hash"])
-        ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | ((i > 1) & (F.pmod(rolling(i), F.lit(CHUNK_LINES)) == 0)))
+        even = lambda i: (i > 1) & (F.pmod(F.xxhash64(F.get(lines, i - 2)["hash"], F.get(lines, i - 1)["hash"]), F.lit(2)) == 0)
+        ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (even(i) & ~even(i - 1)))
         slices = lambda ends: F.transform(ends, lambda end, i: _between(lines, F.when(i > 0, F.get(ends, i - 1)).otherwise(0), end))
         return F.transform(F.array(ends), slices)[0]
 
