@@ -39,7 +39,8 @@ def update_history(
     touched; the rest of the dimension is carried over unchanged.  With
     ``persist`` the digested observations, the change labels, the appended
     snapshots and the new dimension are written to the work folder and read
-    back, so later steps do not recompute them.
+    back, so later steps do not recompute them.  Late observations change
+    nothing; ``late`` returns them, so that no row disappears unseen.
     """
     valid, rejected = H.require_listing_id(observations)
     prepared = H.prepare_observations(valid, width)

@@ -123,19 +123,14 @@ HASH_ROWS_SQL = f"SELECT listing_id, offering_type, seq, {HASH_EXPR} AS row_hash
 
 DETECT_CHANGES_APPEND_SQL = f"""WITH h AS (
   SELECT DISTINCT o.*, {HASH_EXPR} AS row_hash FROM {VALID_OBS} o),
-p AS (
-  SELECT h.*, max(observed_at) OVER (PARTITION BY offering_type, listing_id ORDER BY seq
-      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_at
-  FROM h),
 k AS (
-  SELECT p.* FROM p LEFT JOIN listing_dim d USING (offering_type, listing_id)
-  WHERE NOT coalesce(p.observed_at < p.prior_at, false)
-    AND NOT coalesce(p.observed_at < d.last_seen_at OR (p.observed_at = d.last_seen_at AND p.seq <= d.last_seq), false)),
+  SELECT h.* FROM h LEFT JOIN listing_dim d USING (offering_type, listing_id)
+  WHERE NOT coalesce(h.observed_at < d.last_seen_at OR (h.observed_at = d.last_seen_at AND h.seq <= d.last_seq), false)),
 s AS (SELECT offering_type, listing_id, row_hash AS stored_hash FROM ({LATEST_SNAPSHOT_SQL}))
 SELECT offering_type, listing_id, observed_at, seq, row_hash,
   CASE WHEN prev IS NULL THEN 'new' WHEN prev <> row_hash THEN 'changed' ELSE 'unchanged' END AS change
 FROM (SELECT k.offering_type, k.listing_id, k.observed_at, k.seq, k.row_hash,
-        coalesce(lag(k.row_hash) OVER (PARTITION BY k.offering_type, k.listing_id ORDER BY k.seq), s.stored_hash) AS prev
+        coalesce(lag(k.row_hash) OVER (PARTITION BY k.offering_type, k.listing_id ORDER BY k.observed_at, k.seq), s.stored_hash) AS prev
       FROM k LEFT JOIN s USING (offering_type, listing_id))"""
 
 FILTER_AREA_SQL = f"""SELECT listing_id, offering_type, seq, address_city FROM {LISTING_OBS}
