@@ -29,6 +29,9 @@ from .textarrays import RollingHash, TextBlock, byte_values, text_blocks
 STRING_BYTES = 50
 TRIGGER_BYTES = 20
 
+#: Text handled by one task; phrases and their strings take several times its size in memory.
+TASK_BYTES = 4 << 20
+
 REPEATED, PARTLY = 1, 2
 
 
@@ -136,7 +139,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Strings are compared by 64-bit hashes.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    blocks = in_blocks(texts)
+    blocks = in_blocks(texts, block_bytes=TASK_BYTES)
 
     def phrases_of(table: pa.Table):
         parsed = _Parsed(table, length)
