@@ -22,6 +22,7 @@ from ..functions.jsonenc import json_object, json_value
 from ..functions.numbers import plain_number_text, plain_range, to_price
 from ..schemas import (
     DETAIL_DOCUMENT_FIELDS,
+    DETAIL_DOCUMENT_NUMBERS,
     DIMENSION_COLUMNS,
     SNAPSHOT_COLUMNS,
     SNAPSHOT_ID_FACTOR,
@@ -32,6 +33,8 @@ from ..schemas import (
 from .chunked import CHUNK, DEFAULT_CHUNK_WIDTH, carry_across_chunks, chunk_window, with_chunks
 
 KEY = ["offering_type", "listing_id"]
+
+
 def position() -> Column:
     """The ordering position of an observation: ``(observed_at, seq)``."""
     return F.struct(F.col("observed_at").alias("at"), F.col("seq").alias("seq"))
@@ -415,3 +418,28 @@ def unpack_descriptions(packed: DataFrame) -> DataFrame:
         "snapshot_id",
         unpack_description(F.col("description"), F.col("description_is_compressed")).alias("description"),
     )
+
+
+def rehash_history(snapshots: DataFrame) -> DataFrame:
+    """Stored snapshots with ``row_hash`` digested as ``hash_rows`` does; other columns stay.
+
+    Imported snapshots carry digests of an older scheme.  Without new ones, the next
+    sighting of a listing that hasn't changed would be recorded as a change.  Fields
+    are read from ``details_jsonb`` whatever their order; a number may be written as text
+    there, and what is no number becomes NULL.  Packed descriptions are unpacked first.
+    """
+    from ..functions.codec import unpack_description
+
+    flag = "description_is_compressed"
+    raw = F.from_json("details_jsonb", ", ".join(f"{f} STRING" for f in [*DETAIL_DOCUMENT_FIELDS, flag]))
+    packed = F.coalesce(F.col("_raw")[flag] == "true", F.lit(False))
+    rows = snapshots.withColumn("_raw", raw).withColumn("_description", unpack_description(F.col("_raw")["description"], packed))
+
+    def value(name):
+        text = F.col("_description") if name == "description" else F.col("_raw")[name]
+        if name in DETAIL_DOCUMENT_NUMBERS:
+            return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
+        return text
+
+    details = F.struct(*[value(f).alias(f) for f in DETAIL_DOCUMENT_FIELDS])
+    return hash_rows(rows.withColumn("details", details).withColumn("price_value", F.col("price"))).select(*snapshots.columns)

@@ -89,14 +89,17 @@ def maintain_queue(
     return kept, added, removed
 
 
-def claim_due(queue: DataFrame, as_of: dt.datetime, limit: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Up to ``limit`` due listings per offering, and the queue without them.
+def claim_due(queue: DataFrame, as_of: dt.datetime, limit: int | None = 100) -> tuple[DataFrame, DataFrame]:
+    """Up to ``limit`` due listings per offering (None: all), and the queue without them.
 
     Due means ``next_update_ts <= as_of``; the earliest due come first, ties
     by id.  The row-number filter is planned as a per-partition group limit
     before the shuffle, so only ``limit`` rows per offering leave each task.
     """
-    due = queue.where(F.col("next_update_ts") <= F.lit(as_of).cast("timestamp"))
+    is_due = F.col("next_update_ts") <= F.lit(as_of).cast("timestamp")
+    due = queue.where(is_due)
+    if limit is None:
+        return due.select(*QUEUE_COLUMNS), queue.where(~is_due | is_due.isNull()).select(*QUEUE_COLUMNS)
     w = Window.partitionBy("offering_type").orderBy("next_update_ts", "listing_id")
     claimed = due.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).select(*QUEUE_COLUMNS)
     rest = queue.join(claimed.select(*KEY), KEY, "left_anti").select(*QUEUE_COLUMNS)

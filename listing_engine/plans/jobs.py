@@ -27,7 +27,7 @@ from ..schemas import OBSERVATION_DDL, QUEUE_COLUMNS
 from ..sources.files import rename
 from ..sources.sinks import write_quarantine, write_table
 from .history_jobs import HistoryUpdate, update_history
-from .tables import stage
+from .tables import stage, table_path
 
 OBSERVATION_COLUMNS = [part.strip().split(" ")[0] for part in OBSERVATION_DDL.split(",")]
 _OBS_TYPES = {part.strip().split(" ")[0]: part.strip().split(" ")[1] for part in OBSERVATION_DDL.split(",")}
@@ -147,18 +147,22 @@ def refresh_due(
     snapshots: DataFrame,
     queue: DataFrame,
     as_of: dt.datetime,
-    limit: int = 100,
+    limit: int | None = 100,
     days: int = 7,
+    every_run: bool = False,
 ) -> DetailRun:
     """A refresh run: claim due listings, read their latest captured page as a
-    detail-only observation, record history and re-queue those still active."""
+    detail-only observation, record history and re-queue those still active.
+
+    Without a ``limit`` all due listings are claimed.  With ``every_run`` the latest
+    page of each capture run counts, not only the latest of all."""
     claimed, rest = R.claim_due(queue, as_of, limit)
     claimed = stage(claimed, "claimed")
     keys = claimed.select("offering_type", "listing_id")
     mine = pages.where(F.col("captured_at") <= F.lit(as_of).cast("timestamp")).join(
         keys, ["offering_type", "listing_id"], "left_semi"
     )
-    latest = X.latest_capture(mine, ["offering_type", "listing_id"])
+    latest = X.latest_capture(mine, [*(["run_id"] if every_run else []), "offering_type", "listing_id"])
     outcomes = stage(X.page_outcomes(latest), "refresh-outcomes")
     observations = stage(detail_observations(outcomes, None), "refresh-observations")
     history = update_history(observations, dimension, snapshots)
@@ -168,6 +172,17 @@ def refresh_due(
                      new_queue.select(*QUEUE_COLUMNS), added, removed)
 
 
+def publish(run: DetailRun, target: str) -> None:
+    """Write history, dimension and queue as the stored tables of a new folder.
+
+    The next run reads them there with ``read_table``.  The folder must not hold these
+    tables yet; the queue is written last, so a folder with a queue is complete.
+    """
+    tables = {"snapshot_history": run.history.snapshots, "listing_dim": run.history.dimension, "refresh_queue": run.queue}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(table_path(target, name))
+
+
 def maintain_queue_job(
     queue: DataFrame, dimension: DataFrame, snapshots: DataFrame, as_of: dt.datetime, days: int = 7,
     target: str | None = None,

@@ -188,7 +188,27 @@ FLAG_BAD_CAPTURES_SQL = """SELECT run_id, seq, offering_type, listing_id,
              WHEN contains(html, 'Access check in progress') THEN 'blocked' ELSE 'ok' END AS capture_state
         FROM detail_pages"""
 
+# Status, price and home are looked up per listing and month among all its rows up to then.
+MARKET_SQL = f"""WITH o AS (
+  SELECT DISTINCT offering_type, listing_id, observed_at, seq, property_type, address_city, floor_area, status,
+    CAST(date_trunc('month', timezone('UTC', observed_at)) AS DATE) AS month,
+    TRY_CAST(coalesce(rent_price, asking_price, price) AS DECIMAL(10,2)) AS price_value FROM {VALID_OBS}),
+s AS (
+  SELECT *, min(month) OVER (PARTITION BY offering_type, listing_id) AS first_month FROM o
+  QUALIFY row_number() OVER (PARTITION BY offering_type, listing_id, month ORDER BY observed_at DESC, seq DESC) = 1),
+h AS (
+  SELECT s.offering_type, s.listing_id, s.month, o.address_city, o.floor_area
+  FROM s JOIN o ON o.offering_type = s.offering_type AND o.listing_id = s.listing_id AND o.month <= s.month
+  WHERE o.property_type IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.offering_type, s.listing_id, s.month ORDER BY o.observed_at DESC, o.seq DESC) = 1)
+SELECT s.offering_type, replace(lower(h.address_city), ' ', '-') AS city, s.month, count(*) AS listings,
+  count(*) FILTER (WHERE s.month = first_month) AS new_listings,
+  median(CAST(price_value AS DOUBLE)) AS median_price,
+  median(CASE WHEN h.floor_area > 0 THEN CAST(price_value AS DOUBLE) / h.floor_area END) AS median_price_per_m2
+FROM s LEFT JOIN h USING (offering_type, listing_id, month) WHERE {ACTIVE} GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "market_report": MARKET_SQL,
     "filter_area": FILTER_AREA_SQL,
     "filter_offering": FILTER_OFFERING_SQL,
     "filter_price": FILTER_PRICE_SQL,

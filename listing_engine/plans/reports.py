@@ -22,6 +22,7 @@ from ..operators import extract as X
 from ..operators import history as H
 from ..operators import images as IMG
 from ..operators import ingest as I
+from ..operators import market as MK
 from ..operators import migrate as M
 from ..operators import quality as Q
 from ..operators import refresh as R
@@ -414,6 +415,22 @@ def update_history_report(spark: SparkSession, root: str) -> DataFrame:
     return upd.dimension
 
 
+def rehash_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the current scheme for all stored snapshots; the history with them is written to a new folder."""
+    rehashed = stage(H.rehash_history(read_table(spark, root, "snapshot_history")), "snapshots-rehashed")
+    return rehashed.select("snapshot_id", "offering_type", "listing_id", "version", "row_hash")
+
+
+def listing_history_report(spark: SparkSession, root: str) -> DataFrame:
+    """Through which states did each listing go, how long did each hold, and how long was it on the market?"""
+    return MK.listing_states(read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"))
+
+
+def market_report(spark: SparkSession, root: str) -> DataFrame:
+    """What was on the market each month in each city, what was new, and at what median price?"""
+    return MK.market_figures(_valid_obs(spark, root))
+
+
 def pack_descriptions_report(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot descriptions packed for export."""
     return H.pack_descriptions(read_table(spark, root, "snapshot_history"))
@@ -495,6 +512,27 @@ def refresh_due_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFA
     return J.refresh_due(_pages(spark, root), d, s, q, as_of, limit).queue
 
 
+def collection_cycle_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The queue after a detail run and a refresh run, with each listing's current status and price.
+
+    The first run publishes its tables to a new folder, and the refresh reads only
+    those.  Pages of runs that searched belong to the first run, all others to the refresh.
+    """
+    q, d, s = _queue_inputs(spark, root)
+    responses, pages = _responses(spark, root), _pages(spark, root)
+    searched = responses.select("run_id").distinct()
+    loaded, refreshed = work_path(spark, "after-load"), work_path(spark, "after-refresh")
+    quarantine = work_path(spark, "quarantine")
+    J.publish(J.load_details(responses, pages, d, s, q, as_of, quarantine_root=quarantine), loaded)
+    q, d, s = _queue_inputs(spark, loaded)
+    run = J.refresh_due(pages.join(searched, "run_id", "left_anti"), d, s, q, as_of, limit=None, every_run=True)
+    write_quarantine(run.quarantine, quarantine)
+    J.publish(run, refreshed)
+    q, d, s = _queue_inputs(spark, refreshed)
+    state = H.current_state(d, s).select(*H.KEY, "status", "price")
+    return q.join(state, H.KEY, "left").select(*H.KEY, "next_update_ts", "status", "price")
+
+
 # ---------------------------------------------------------------- legacy and integrity
 
 

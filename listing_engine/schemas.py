@@ -116,6 +116,8 @@ VOLATILE_FIELDS = [
 DETAIL_DOCUMENT_FIELDS = sorted(
     f for f in VOLATILE_FIELDS if f not in ("status", "rent_price", "asking_price", "price")
 )
+# Those of them that are numbers.
+DETAIL_DOCUMENT_NUMBERS = [f for f in DETAIL_DOCUMENT_FIELDS if f"{f} DOUBLE" in OBSERVATION_DDL.split(", ")]
 
 DIMENSION_DDL = (
     "listing_id BIGINT, offering_type STRING, address_country STRING, address_province STRING, "

@@ -8,6 +8,7 @@ from listing_engine.plans.oracles import ORACLE_SQL
 from .compare import assert_same, duck
 
 REPORTS = {
+    "market_report": r.market_report,
     "filter_area": r.filter_area_report,
     "filter_offering": r.filter_offering_report,
     "filter_price": r.filter_price_report,
