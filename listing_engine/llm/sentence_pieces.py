@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.tables import table_path
+from ..plans.tables import stage, table_path
 from .textarrays import RollingHash, TextBlock, byte_values, mix, text_blocks
 
 SPACE = "▁"
@@ -314,6 +314,10 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_with_checksum(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode documents, and decode them again to give the checksum of what the ids stand for."""
-    decoded = decode(encode(docs, vocabulary), vocabulary)
+    """Encode documents, and decode them again to give the checksum of what the ids stand for.
+
+    The ids are written in between, so a task holds one Python worker at a time, not one
+    for each direction, and a lost executor doesn't make texts be encoded again.
+    """
+    decoded = decode(stage(encode(docs, vocabulary), "piece-ids"), vocabulary)
     return decoded.select("doc_id", "n_pieces", "pieces", F.sha2("text", 256).alias("decoded_sha256"))
