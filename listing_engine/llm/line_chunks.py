@@ -1,12 +1,12 @@
 """Removal of passages of several lines that other documents have too.
 
 A single line is a poor unit: headings and short remarks repeat by chance.  Here the
-lines themselves decide where a text is cut into chunks: a chunk ends where a hash
-rolling over the hashes of two lines is even and the one before it was odd, so about
-every fourth line and never twice in a row.  Lines put in or taken
-out elsewhere don't move these borders, so a passage is cut alike in every document
-that has it.  Chunks of several lines that occur more than once are compared byte by
-byte, and all but the first of them are removed.
+lines themselves decide how a text is cut into chunks: one begins and one ends at every
+line, and each reaches over the next line or, where the lines are short, over as many as
+make it long enough to count.  Chunks overlap and depend on nothing but their own lines,
+so every repeated passage is covered by chunks that lie inside it, whatever stands around
+it.  Chunks that occur more than once are compared byte by byte, and the lines of all but
+the first of them are removed.
 """
 
 from __future__ import annotations
@@ -16,32 +16,40 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import stage, table_path
 
-#: Shorter chunks, in bytes, may repeat by chance and stay.
+#: Shorter passages, in bytes, may repeat by chance and stay.
 MIN_CHUNK_BYTES = 40
 
 
 def _chunks(text: Column) -> Column:
-    """The chunks of a text in order, each as an array of lines."""
-    with_hashes = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
+    """All chunks of a text: number of the first line, from 0, number of lines, and the lines joined."""
 
     def cut(lines: Column) -> Column:
         n = F.size(lines)
-        even = lambda i: (i > 1) & (F.pmod(F.xxhash64(F.get(lines, i - 2)["hash"], F.get(lines, i - 1)["hash"]), F.lit(2)) == 0)
-        ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (even(i) & ~even(i - 1)))
-        slices = lambda ends: F.transform(ends, lambda end, i: _between(lines, F.when(i > 0, F.get(ends, i - 1)).otherwise(0), end))
-        return F.transform(F.array(ends), slices)[0]
+        joined = lambda start, size: F.array_join(F.slice(lines, start + 1, size), "\n")
+        chunk = lambda start, size: F.struct(start.alias("start"), size.alias("size"), joined(start, size).alias("chunk"))
+        # Each line after the first adds at least its line break, so no chunk needs more lines than this.
+        sizes = F.sequence(F.lit(3), F.lit(MIN_CHUNK_BYTES + 1))
 
-    return F.transform(F.array(with_hashes), cut)[0]
+        def shortest(start_of) -> Column:
+            enough = lambda size: (start_of(size) >= 0) & (start_of(size) + size <= n) & (F.octet_length(joined(start_of(size), size)) >= MIN_CHUNK_BYTES)
+            return F.transform(F.slice(F.filter(sizes, enough), 1, 1), lambda size: chunk(start_of(size), size))
 
+        def at(i: Column) -> Column:
+            pair_bytes = F.octet_length(F.get(lines, i)) + 1 + F.octet_length(F.get(lines, i + 1))
+            longer = F.concat(shortest(lambda size: i), shortest(lambda size: i + 2 - size))
+            return F.when(pair_bytes >= MIN_CHUNK_BYTES, F.array(chunk(i, F.lit(2)))).otherwise(longer)
 
-def _between(lines: Column, start: Column, end: Column) -> Column:
-    return F.slice(lines, start + 1, end - start)["line"]
+        return F.flatten(F.transform(F.sequence(F.lit(0), n - 2), at))
+
+    return F.transform(F.array(F.split(text, "\n")), cut)[0]
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut out chunks of at least two lines that occur earlier in the corpus.
+    """Cut out passages of at least two lines and ``MIN_CHUNK_BYTES`` that occur earlier in the corpus.
 
-    The first occurrence, in the document with the smallest doc_id, stays.
+    The first occurrence, in the document with the smallest doc_id, stays.  Passages are
+    judged on the input, not on what is left; one that repeats within a document must
+    begin after the end of the first.
 
     Returns the rows and columns of ``docs`` with the shortened text, and one more
     column, ``removed_lines``, in place of any that has this name: how many lines went.
@@ -51,20 +59,21 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("version")).alias("doc"))
     body = F.col("row").getField(text)
-    chunks = rows.where(F.contains(body, F.lit("\n"))).select("doc", F.posexplode(_chunks(body)).alias("number", "lines"))
-    chunks = chunks.where(F.size("lines") > 1).select(F.struct("doc", "number").alias("at"), F.array_join("lines", "\n").alias("chunk"))
-    chunks = chunks.where(F.octet_length("chunk") >= MIN_CHUNK_BYTES).withColumn("hash", F.xxhash64("chunk"))
+    chunks = rows.where(F.contains(body, F.lit("\n"))).select("doc", F.inline(_chunks(body)))
+    chunks = chunks.select(F.struct("doc", "start", "size").alias("at"), "chunk", F.xxhash64("chunk").alias("hash"))
 
     several = chunks.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last").select("hash", "first")
     alike = stage(chunks.join(several, "hash"), "repeated-chunks")
     first = alike.where("at = first").select("hash", F.col("chunk").alias("first_chunk")).distinct()
-    repeats = alike.where("at <> first").join(first, "hash").where("chunk = first_chunk")
-    cuts = repeats.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.number").alias("numbers"))
+    later = alike.where("at.doc <> first.doc OR at.start >= first.start + first.size")
+    repeats = later.join(first, "hash").where("chunk = first_chunk")
+    gone = repeats.select("at.doc", F.explode(F.sequence("at.start", F.expr("at.start + at.size - 1"))).alias("line"))
+    cuts = gone.groupBy("doc").agg(F.collect_set("line").alias("gone"))
 
     joined = rows.join(stage(cuts, "chunk-cuts"), "doc", "left")
-    numbered = F.transform(_chunks(body), lambda lines, i: F.struct(i.alias("number"), lines.alias("lines")))
-    left = F.flatten(F.filter(numbered, lambda x: ~F.array_contains("numbers", x["number"]))["lines"])
-    joined = joined.withColumn("left", F.when(F.col("numbers").isNotNull(), left))
+    pick = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i))
+    left = F.transform(F.array(F.split(body, "\n")), pick)[0]
+    joined = joined.withColumn("left", F.when(F.col("gone").isNotNull(), left))
     own = [
         F.when(F.col("left").isNull(), body).otherwise(F.array_join("left", "\n")).alias(name) if name == text else F.col("row").getField(name).alias(name)
         for name in docs.columns if name != "removed_lines"

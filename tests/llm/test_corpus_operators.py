@@ -140,6 +140,30 @@ def test_line_chunks_keep_the_first_copy(spark, no_docs):
     assert remove_repeated_chunks(no_docs).count() == 0
 
 
+def test_short_passages_of_lines_between_other_neighbours(spark):
+    """Every repeated passage of two or more lines goes, whole, and nothing else; long and short lines."""
+    for n_words in (20, 2):
+        size = lambda n: n if n_words == 20 else n + 3
+        rows, own = [], {}
+        for n in range(2, 11):
+            shared = [" ".join(prose(1000 * n + j, n_words, 9000)) for j in range(size(n))]
+            for i in (n, 100 + n):
+                own[i] = [" ".join(prose(100000 * n + 50 * i + j, 20, 9000)) for j in range(4)]
+                rows.append((i, "\n".join([*own[i][:2], *shared, *own[i][2:]])))
+        rows.append((500, "\n".join([own[2][0], *own[102], own[3][1]])))
+        found = by_id(remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+        for n in range(2, 11):
+            assert found[n].text == dict(rows)[n] and found[n].removed_lines == 0
+            assert found[100 + n].text.split("\n") == own[100 + n] and found[100 + n].removed_lines == size(n)
+        assert found[500].text.split("\n") == [own[2][0], own[3][1]]
+
+
+def test_lines_repeated_within_a_document(spark):
+    line = " ".join(prose(7, 20))
+    rows = spark.createDataFrame([(1, "\n".join([line] * 3)), (2, "\n".join(["own", line, "other"])), (3, "\n".join([line] * 2))], "doc_id long, text string")
+    assert {i: r.removed_lines for i, r in by_id(remove_repeated_chunks(rows)).items()} == {1: 0, 2: 0, 3: 2}
+
+
 def test_host_rules(spark, docs, no_docs):
     bad = spark.createDataFrame([(100 + i, "## $$ %%", "junk.example", None) for i in range(200)] + [(999, " ".join(prose(9, 90)), "junk.example", None)], DDL)
     judged = judge_by_host(docs.union(bad))
