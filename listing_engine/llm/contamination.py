@@ -74,7 +74,8 @@ def find_passages(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
     confirming = confirming.select("doc", "item", (F.col("at") - F.col("place2")).alias("shift"), "place2")
     shifts = rare.join(confirming, ["doc", "item", "shift", "place2"], "left_semi").select("doc", "item", "shift").distinct()
     expected = stage(shifts, "likely-passages").join(items, "item").withColumn("at", F.col("shift") + F.col("place"))
-    same = index.join(expected, ["doc", "at", "word"]).select("doc", "item", "shift", "size", "at")
+    # Equal rows of the corpus have the same places; each counts once.
+    same = index.join(expected, ["doc", "at", "word"]).select("doc", "item", "shift", "size", "at").distinct()
     # Neighbouring words have equal differences between place and rank, so each run of matches is one group.
     run = F.col("at") - F.row_number().over(W.partitionBy("doc", "item", "shift").orderBy("at"))
     runs = same.withColumn("run", run).groupBy("doc", "item", "shift", "size", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
