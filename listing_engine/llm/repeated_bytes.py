@@ -65,7 +65,7 @@ def _parse(block: TextBlock, ids: np.ndarray, length: int) -> tuple[Phrases, Rol
     first = np.flatnonzero(new)
     size = np.diff(np.append(first, len(strings)))
     start = strings[first]
-    content = (rolling.spans(start, start + size + length - 1) >> np.uint64(32)).astype(np.uint32)
+    content = rolling.spans(start, start + size + length - 1)
     return Phrases(grams[places[first]], content, ids[block.first + owner[first]], start, size), rolling
 
 
