@@ -23,7 +23,7 @@ from .textarrays import RollingHash, find_words, mix, text_blocks, word_hashes
 #: Weight of the word's own frequency against its frequency after the word before it.
 BACKOFF = 4.0
 
-_COUNTS = np.dtype([("target", np.uint32), ("corpus", np.uint32)])
+_COUNTS = np.dtype([("target", np.uint64), ("corpus", np.uint64)])
 #: Stands for the total number of words among the keys.
 _ALL_WORDS = np.uint64(0)
 
@@ -63,7 +63,7 @@ def _sum_up(keys: np.ndarray, blocks: np.ndarray, facts: np.ndarray) -> np.ndarr
     _, place = np.unique(keys, return_inverse=True)
     out = np.empty(len(keys), _COUNTS)
     for name in _COUNTS.names:
-        out[name] = np.minimum(np.bincount(place, facts[name]), np.iinfo(np.uint32).max)[place]
+        out[name] = np.bincount(place, facts[name])[place]
     return out
 
 
