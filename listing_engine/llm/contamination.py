@@ -1,11 +1,13 @@
 """Find passages of test items in a training corpus with a positional index.
 
 The index lists, for every word that occurs in a test item, where each document has
-it.  A test item is looked up as windows of ten words.  The rarest word of a window
-gives the places where it could lie; the list of its second rarest word, shifted by
-the distance between the two, leaves few of them, and those are compared with the
-lists of all words of the item.  Frequent words are thus only read next to places
-that two rare ones have already found.
+it.  A test item is looked up as windows of ten words.  The rarest words of a window
+give the places where it could lie: where two of them stand about as far apart as in the
+item.  Only there are the lists of all words of the item compared, so frequent words are
+read next to places that rare ones have already found.
+
+The words found there are judged twice: a passage is exact if ten words in a row are the
+same, and near if they are but for a word put in, left out or changed here and there.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from ..plans.tables import stage, table_path
 
 WINDOW_WORDS = 10
 
+#: In a near passage, words may be this much closer together or further apart than in the item,
+#: and of every ten words one may be missing.
+SLACK_WORDS = 2
+
 #: Runs of ASCII letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -43,46 +49,63 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return stage(places.join(known, "word", "left").where("known OR word IS NULL").select("doc", "at", "word"), "word-index")
 
 
-def _rarest_pairs(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(item, word, place, word2, place2): the two rarest words of every window of the items.
+def _missing(size: Column) -> Column:
+    """How many words of a window of this size a near passage may lack."""
+    return F.floor(size / 10).cast("int")
+
+
+def _rarest_words(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """(item, size, place, word): of every window of the items as many of the rarest words as leave two that must be there.
 
-    A window with a word that no document has cannot occur and is left out.  In a
-    window of one word, both are the same.
+    A window that lacks more words in all documents than may be missing cannot occur and
+    is left out.
     """
     frequency = index.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
     counted = items.join(frequency, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     ahead = W.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     words = F.array_sort(F.collect_list(F.struct("n", "word", "place")).over(ahead))
-    windows = counted.select("item", "size", "place", words.alias("words")).where(F.size("words") == F.least("size", F.lit(window)))
-    first, second = F.element_at("words", 1), F.element_at("words", F.least(F.lit(2), F.size("words")))
-    return windows.where(first["n"] > 0).select(
-        "item", first["word"].alias("word"), first["place"].alias("place"), second["word"].alias("word2"), second["place"].alias("place2")
-    ).distinct()
+    windows = counted.select("item", "size", words.alias("words")).where(F.size("words") == F.least("size", F.lit(window)))
+    missing = _missing(F.size("words"))
+    possible = windows.where(F.get("words", missing)["n"] > 0)
+    return possible.select("item", "size", F.inline(F.slice("words", 1, missing + 2))).where("n > 0").select("item", "size", "place", "word").distinct()
 
 
-def find_passages(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(doc, at, item): the words of documents inside passages that they share with an item.
+def find_matches(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """(doc, item, size, shift, at): words that documents share with an item where a passage of it could lie.
 
-    A document and an item are compared at one shift at a time, the distance between
-    a word's places in the two.
+    The shift is the distance between a word's places in the two.
     """
-    pairs = stage(_rarest_pairs(index, items, window), "rarest-words")
-    rare = index.join(pairs.select("word").distinct(), "word", "left_semi").join(pairs, "word")
-    rare = rare.select("doc", "item", (F.col("at") - F.col("place")).alias("shift"), "place2")
-    second = pairs.select("item", F.col("word2").alias("word"), "place2").distinct()
-    confirming = index.join(second.select("word").distinct(), "word", "left_semi").join(second, "word")
-    confirming = confirming.select("doc", "item", (F.col("at") - F.col("place2")).alias("shift"), "place2")
-    shifts = rare.join(confirming, ["doc", "item", "shift", "place2"], "left_semi").select("doc", "item", "shift").distinct()
+    wanted = stage(_rarest_words(index, items, window), "rarest-words")
+    rare = index.join(wanted.select("word").distinct(), "word", "left_semi").join(wanted, "word")
+    rare = rare.select("doc", "item", "size", "place", (F.col("at") - F.col("place")).alias("shift"))
+    nearby = W.partitionBy("doc", "item").orderBy("shift").rangeBetween(-SLACK_WORDS, SLACK_WORDS)
+    likely = rare.withColumn("low", F.min("place").over(nearby)).withColumn("high", F.max("place").over(nearby)).where("size = 1 OR low < high")
+    around = F.sequence(F.col("shift") - SLACK_WORDS, F.col("shift") + SLACK_WORDS)
+    shifts = likely.select("doc", "item", F.explode(around).alias("shift")).distinct()
     expected = stage(shifts, "likely-passages").join(items, "item").withColumn("at", F.col("shift") + F.col("place"))
     # Equal rows of the corpus have the same places; each counts once.
-    same = index.join(expected, ["doc", "at", "word"]).select("doc", "item", "shift", "size", "at").distinct()
+    return index.join(expected, ["doc", "at", "word"]).select("doc", "item", "size", "shift", "at").distinct()
+
+
+def exact_passages(matches: DataFrame, window: int) -> DataFrame:
+    """(doc, at, item): the words of documents inside passages that they share with an item."""
     # Neighbouring words have equal differences between place and rank, so each run of matches is one group.
     run = F.col("at") - F.row_number().over(W.partitionBy("doc", "item", "shift").orderBy("at"))
-    runs = same.withColumn("run", run).groupBy("doc", "item", "shift", "size", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    runs = matches.withColumn("run", run).groupBy("doc", "item", "shift", "size", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     long_enough = runs.where(F.col("last") - F.col("first") + 1 >= F.least("size", F.lit(window)))
     return long_enough.select("doc", "item", F.explode(F.sequence("first", "last")).alias("at"))
 
 
+def near_passages(matches: DataFrame, window: int) -> DataFrame:
+    """(doc, item): the items of which a document has a passage exactly or nearly."""
+    place = (F.col("at") - F.col("shift")).alias("place")
+    lowest = F.explode(F.sequence(F.col("shift") - SLACK_WORDS, F.col("shift"))).alias("lowest")
+    words = matches.select("doc", "item", "size", place, lowest).distinct()
+    ahead = W.partitionBy("doc", "item", "lowest").orderBy("place").rangeBetween(0, window - 1)
+    size = F.least("size", F.lit(window))
+    return words.withColumn("n", F.count("*").over(ahead)).where(F.col("n") >= size - _missing(size)).select("doc", "item").distinct()
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """Mark the words of documents that lie in a passage of a test item.
 
@@ -90,7 +113,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     words in a row of it are; an item of fewer words must occur whole.
 
     Returns one row per document: doc_id, n_words, n_hit (words inside any such
-    passage) and items (the item ids found, as strings, in ascending order).  NULL and
+    passage), items (the item ids found, as strings, in ascending order), version (a hash
+    of the text) and near_items.  These are the ids of ``items`` and of all others of which
+    nine of ten words in a row are present, each at most ``SLACK_WORDS`` closer to or further
+    from the others than in the item; of fewer than ten words none may be missing.  NULL and
     empty texts have no words and hold no item; items without words are never found.
     Rows that are equal in doc_id and text count as one; rows with a shared or missing
     doc_id but different texts are kept apart.
@@ -99,13 +125,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     texts = docs.select(doc.alias("doc"), F.col(text).cast("string").alias("text"))
     wanted = stage(_item_words(items.select(F.col("item_id").cast("string").alias("item_id"), "text")), "item-words")
     index = build_index(texts, wanted.select("word").distinct())
-    found = stage(find_passages(index, wanted, window), "passages")
+    matches = stage(find_matches(index, wanted, window), "matching-words")
+    found = stage(exact_passages(matches, window), "passages")
     hits = found.select("doc", "at").distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    names = found.select("doc", F.col("item.item_id").alias("name")).distinct().groupBy("doc").agg(F.array_sort(F.collect_list("name")).alias("items"))
+    names_in = lambda found: found.select("doc", F.col("item.item_id").alias("name")).distinct().groupBy("doc").agg(F.array_sort(F.collect_list("name")).alias("names"))
+    exact = hits.join(names_in(found).withColumnRenamed("names", "items"), "doc")
+    near = names_in(near_passages(matches, window)).withColumnRenamed("names", "near_items")
     sizes = index.where("word IS NULL").select("doc", F.col("at").cast("long").alias("n_words")).distinct()
-    return sizes.join(hits.join(names, "doc"), "doc", "left").select(
-        F.col("doc.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("doc.version").alias("version"),
+    none = F.array().cast("array<string>")
+    # Exact passages are near ones too.
+    return sizes.join(near.join(exact, "doc", "left"), "doc", "left").select(
+        F.col("doc.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"),
+        F.col("doc.version").alias("version"), F.coalesce("near_items", none).alias("near_items"),
     )
 
 
@@ -115,4 +146,5 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return find_contamination(*tables).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
