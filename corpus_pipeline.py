@@ -37,7 +37,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
     found = find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(stage(found.where("n_hit > 0").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    bad = stage(found.where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), F.col("version").alias("bad_version")), "contaminated")
+    # Ids may be missing or shared, so the text counts too.
+    same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_version"])
+    return docs.join(bad, same, "left_anti").select(*docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
