@@ -1,7 +1,7 @@
 """Pack documents into training sequences so that related texts share a window.
 
 Every document becomes ids of a tokenizer file and an end mark.  A document is first
-sent to where others with the same most telling word go, so an index shard holds texts
+sent to where others go that share its rarest word, so an index shard holds texts
 that have something to say to each other.  In a shard, the document at hand is the seed of
 a window: an inverted index with BM25 weights ranks the unused documents by the words
 they share with it, and the best ones fill the window one after the other.  The one that
@@ -14,9 +14,10 @@ partition, goes into sequences whose lengths are powers of two, which need no pa
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,44 @@ QUERY_WORDS = 25
 #: The usual BM25 settings: how soon a repeated word stops to count, and how much long texts are marked down.
 SATURATION, LENGTH_PENALTY = 1.2, 0.75
 
+#: Documents gather by their rarest word among those that at least this share of all documents has.
+GATHERING_SHARE = 0.001
+
 #: Words whose ids a worker keeps at once.
-MOST_WORDS = 700_000
+MOST_WORDS = 1_000_000
+
+
+class Codes:
+    """The ids of strings, found by ``encode`` when a string is first met."""
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.strings = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def ids_of(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in a row, and where those of each begin and end."""
+        coded = strings.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.strings).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = coded.dictionary.filter(pa.array(place < 0))
+        if len(new):
+            ids, ends = self.encode(new)
+            place[place < 0] = np.arange(len(self.strings), len(self.strings) + len(new))
+            self.strings = pa.concat_arrays([self.strings, new])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
+            self.ids = np.concatenate([self.ids, ids])
+        return _take(self.ids, self.ends, place[coded.indices.to_numpy()])
 
 
 class WordIds:
     """The ids of whole texts, each different word being encoded once.
 
-    The tokenizer never joins characters across white space, so the ids of a text are those
-    of its words in a row.  Marks such as an end of text are ordinary text if a document has them.
+    The tokenizer never joins characters across white space, nor letters with others, so the
+    ids of a text are those of its words and of the stops behind them in a row.  Marks
+    such as an end of text are ordinary text if a document has them.
     """
 
     def __init__(self, path: str):
@@ -57,31 +87,59 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words, self.parts = Codes(self._encode_words), Codes(self._encode_parts)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as a part before the stops at their end, and the stops."""
+        words = pc.ascii_lower(words)
+        stems = pc.utf8_rtrim(words, characters=".,;:!?")
+        lettered = pc.utf8_is_alpha(stems)
+        stops = pc.if_else(lettered, pc.replace_substring_regex(words, r"(?s)^.*?([.,;:!?]*)$", r"\1"), "")
+        both = pa.concat_arrays([pc.if_else(lettered, stems, words), stops])
+        ids, ends = _take(*self.parts.ids_of(both), np.arange(len(both)).reshape(2, -1).T.ravel())
+        return ids, ends[::2]
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode parts of words, those of letters many at a time: each ends with its only id that ends a word."""
+        lettered = pc.utf8_is_alpha(parts)
+        words = parts.filter(lettered).to_pylist()
+        ids = self._encode_all([" ".join(words[i : i + 50]) for i in range(0, len(words), 50)])[0]
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words) + 1:
+            ids, ends = self._encode_all(words)
+        other_ids, other_ends = self._encode_all(parts.filter(pc.invert(lettered)).to_pylist())
+        order = np.argsort(np.argsort(~lettered.to_numpy(zero_copy_only=False), kind="stable"))
+        return _take(np.concatenate([ids, other_ids]), np.concatenate([ends, ends[-1] + other_ends[1:]]), order)
+
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(encoded)), np.int32), np.cumsum([0, *map(len, encoded)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text ends; NULL counts as empty."""
-        if len(self.places) > MOST_WORDS:
-            self.forget()
+        """The ids of all texts in a row, and where each text begins and ends; NULL counts as empty."""
+        if len(self.words.strings) > MOST_WORDS:
+            self.words.forget()
+            self.parts.forget()
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.places]
-        encoded = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.int32)])
-
-        place = np.fromiter((self.places[word] for word in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        sizes = self.ends[place + 1] - self.ends[place]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1]) + np.repeat(self.ends[place] - ends[:-1], sizes)
-        lengths = pc.list_value_length(words).to_numpy()
-        return self.ids[at], ends[np.cumsum(lengths)]
+        ids, ends = self.words.ids_of(words.flatten())
+        return ids, ends[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))]
+
+
+def _take(values: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the given groups in a row, and where each begins and ends; group i lies between two of ``ends``."""
+    sizes = ends[groups + 1] - ends[groups]
+    totals = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(totals[-1]) + np.repeat(ends[groups] - totals[:-1], sizes)], totals
+
+
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in ascending order, and how often each occurs."""
+    ids = np.sort(ids)
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return ids[first], np.diff(first, append=len(ids))
 
 
 @lru_cache(1)
@@ -98,7 +156,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: s
         for whole in batches:
             for batch in _parts(whole):
                 ids, ends = encoder.encode(batch.column(1))
-                rows = [_pack(np.append(ids[a:b], end_id)) for a, b in zip([0, *ends[:-1]], ends)]
+                rows = [_pack(np.append(ids[a:b], end_id)) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
@@ -127,14 +185,18 @@ def _unpack(data) -> np.ndarray:
 
 @dataclass
 class Weights:
-    """What BM25 knows of the whole corpus: how telling each id is, and the mean length of a document."""
+    """What BM25 knows of the whole corpus: how telling each id is, and the mean length of a document.
+
+    ``gathering`` is 0 for ids that too few documents have to fill a shard, and else the same as ``telling``.
+    """
 
     telling: np.ndarray
+    gathering: np.ndarray
     mean_length: float
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The different ids of a document, and their weights in it."""
-        found, n = np.unique(ids, return_counts=True)
+        found, n = _distinct(ids)
         slow = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * len(ids) / self.mean_length)
         return found, self.telling[found] * n * (SATURATION + 1) / (n + slow)
 
@@ -147,7 +209,7 @@ def corpus_weights(tokens: DataFrame) -> Weights:
         for batch in batches:
             for data in batch.column(0):
                 ids = _unpack(data.as_buffer())
-                found = np.unique(ids)
+                found, _ = _distinct(ids)
                 if found[-1] >= len(counts):
                     counts = np.concatenate([counts, np.zeros(int(found[-1]) + 1, np.int64)])
                 counts[found] += 1
@@ -162,7 +224,8 @@ def corpus_weights(tokens: DataFrame) -> Weights:
     for i, count_of in found.items():
         if i >= 0:
             documents[i] = count_of
-    return Weights(np.log(1 + (n - documents + 0.5) / (documents + 0.5)), found.get(-2, 0) / max(n, 1))
+    telling = np.log(1 + (n - documents + 0.5) / (documents + 0.5))
+    return Weights(telling, np.where(documents >= n * GATHERING_SHARE, telling, 0), found.get(-2, 0) / max(n, 1))
 
 
 class Shard:
@@ -229,18 +292,15 @@ def _pack_shard(documents: list[np.ndarray], starts: list[int], weights: Weights
     return pieces, rest
 
 
-def _most_telling(tokens: DataFrame, weights: Weights) -> DataFrame:
-    """Add the id with the highest weight in each document, and a checksum of its ids."""
+def _with_subject(tokens: DataFrame, weights: Weights) -> DataFrame:
+    """Add the id by which each document gathers with others, and a checksum of its ids."""
 
     @F.arrow_udf("int")
-    def telling(column: pa.Array) -> pa.Array:
-        best = []
-        for data in column:
-            found, weight = weights.of(_unpack(data.as_buffer()))
-            best.append(int(found[weight.argmax()]))
-        return pa.array(best, pa.int32())
+    def subject(column: pa.Array) -> pa.Array:
+        documents = (_unpack(data.as_buffer()) for data in column)
+        return pa.array([int(ids[weights.gathering[ids].argmax()]) for ids in documents], pa.int32())
 
-    return tokens.select("doc_id", "ids", telling("ids").alias("telling"), F.crc32("ids").alias("version"))
+    return tokens.select("doc_id", "ids", subject("ids").alias("subject"), F.crc32("ids").alias("version"))
 
 
 def pack_documents(
@@ -260,8 +320,8 @@ def pack_documents(
     tokens = stage(token_ids(docs, tokenizer, end_id, doc_id, text), "token-ids")
     weights = corpus_weights(tokens)
     # The ids of documents tell apart what many have in common, so no word fills one partition.
-    order = ["telling", "doc_id", "version"]
-    sorted_tokens = _most_telling(tokens, weights).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["subject", "doc_id", "version"]
+    sorted_tokens = _with_subject(tokens, weights).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def pack(batches):
         sequence = TaskContext.get().partitionId() << 40

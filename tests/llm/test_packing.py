@@ -2,6 +2,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from listing_engine.llm import packing
@@ -67,13 +68,23 @@ def test_texts_on_one_subject_share_a_window(spark):
 def test_shards_of_any_size_hold_all_tokens():
     rng = np.random.default_rng(5)
     documents = [np.append(rng.integers(3, 900, rng.integers(0, 700)), 2) for _ in range(300)]
-    weights = packing.Weights(np.ones(1000), 350.0)
+    weights = packing.Weights(np.ones(1000), np.ones(1000), 350.0)
     pieces, rest = packing._pack_shard(documents, [0] * 300, weights, 256, last=False)
     held = sum(end - start for _, start, end, _, _ in pieces)
     left = sum(len(documents[i]) - start for i, start in rest)
     assert held % 256 == 0 and left < 256 and held + left == sum(map(len, documents))
 
 
+def test_ids_equal_the_tokenizers():
+    # Words that end in stops, hold capitals beyond ASCII, marks that join their neighbours, digits and signs.
+    texts = ["It's Reier. Élan, ÅNGSTRÖM!! e\u0301te\u0301 x.y... 12,5% (a).", "İstanbul, ΣΑΣ. ß ﬁn Ǆ; K 日本語。", "...", "a" * 70 + "?", None, "don't 's'll? ½."]
+    encoder = packing.WordIds(default_tokenizer())
+    for _ in range(2):
+        ids, ends = encoder.encode(pa.array(texts))
+        got = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])]
+        assert got == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0
 
