@@ -44,8 +44,11 @@ SATURATION, LENGTH_PENALTY = 1.2, 0.75
 #: Documents gather by their rarest word among those that at least this share of all documents has.
 GATHERING_SHARE = 0.001
 
+#: Documents whose words are counted together.
+COUNTED_DOCUMENTS = 1_000
+
 #: Words whose ids a worker keeps at once.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 2_000_000
 
 
 class Codes:
@@ -135,11 +138,16 @@ def _take(values: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.
     return values[np.arange(totals[-1]) + np.repeat(ends[groups] - totals[:-1], sizes)], totals
 
 
-def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ids in ascending order, and how often each occurs."""
-    ids = np.sort(ids)
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    return ids[first], np.diff(first, append=len(ids))
+def _distinct_ids(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The documents by number, the different ids of each in ascending order, and how often each occurs."""
+    small = len(documents) <= 1 << 16 and all(ids.itemsize == 2 for ids in documents)
+    kind, bits = (np.uint32, 16) if small else (np.uint64, 32)
+    keys = np.repeat(np.arange(len(documents), dtype=kind) << kind(bits), [len(ids) for ids in documents])
+    keys |= np.concatenate(documents).astype(kind)
+    keys.sort()
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    found = keys[first]
+    return (found >> kind(bits)).astype(np.int64), (found & kind((1 << bits) - 1)).astype(np.int64), np.diff(first, append=len(keys))
 
 
 @lru_cache(1)
@@ -194,12 +202,6 @@ class Weights:
     gathering: np.ndarray
     mean_length: float
 
-    def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The different ids of a document, and their weights in it."""
-        found, n = _distinct(ids)
-        slow = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * len(ids) / self.mean_length)
-        return found, self.telling[found] * n * (SATURATION + 1) / (n + slow)
-
 
 def corpus_weights(tokens: DataFrame) -> Weights:
     """Count the documents that have each id; there is one number for each id of the vocabulary."""
@@ -207,13 +209,11 @@ def corpus_weights(tokens: DataFrame) -> Weights:
     def count(batches):
         counts, size, n = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
-            for data in batch.column(0):
-                ids = _unpack(data.as_buffer())
-                found, _ = _distinct(ids)
-                if found[-1] >= len(counts):
-                    counts = np.concatenate([counts, np.zeros(int(found[-1]) + 1, np.int64)])
-                counts[found] += 1
-                size, n = size + len(ids), n + 1
+            for first in range(0, len(batch), COUNTED_DOCUMENTS):
+                documents = [_unpack(data.as_buffer()) for data in batch.column(0).slice(first, COUNTED_DOCUMENTS)]
+                found = np.bincount(_distinct_ids(documents)[1], minlength=len(counts))
+                found[: len(counts)] += counts
+                counts, size, n = found, size + sum(map(len, documents)), n + len(documents)
         there = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *there], pa.int64()), pa.array([size, n, *counts[there]], pa.int64())], ["id", "n"])
 
@@ -232,18 +232,22 @@ class Shard:
     """An inverted index over some documents, and which of them no window has yet."""
 
     def __init__(self, documents: list[np.ndarray], weights: Weights):
-        self.words = [weights.of(ids) for ids in documents]
-        ids = np.concatenate([found for found, _ in self.words])
+        owner, ids, n = _distinct_ids(documents)
+        lengths = np.array([len(x) for x in documents])
+        slow = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * lengths / weights.mean_length)
+        weight = weights.telling[ids] * n * (SATURATION + 1) / (n + slow[owner])
+        # The words of each document, and for each word the documents that have it.
+        self.words, self.telling, self.words_end = ids, weight, np.searchsorted(owner, np.arange(len(documents) + 1))
         order = np.argsort(ids, kind="stable")
-        self.documents = np.repeat(np.arange(len(documents)), [len(found) for found, _ in self.words])[order]
-        self.weights = np.concatenate([weight for _, weight in self.words])[order]
+        self.documents, self.weights = owner[order], weight[order]
         self.ends = np.concatenate([[0], np.cumsum(np.bincount(ids))])
         self.unused = np.ones(len(documents), bool)
         self.first = 0
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents, those with the highest score for the seed's words first, and then all others."""
-        ids, weight = self.words[seed]
+        own = slice(self.words_end[seed], self.words_end[seed + 1])
+        ids, weight = self.words[own], self.telling[own]
         if len(ids) > QUERY_WORDS:
             ids = ids[np.argpartition(-weight, QUERY_WORDS)[:QUERY_WORDS]]
         spans = [slice(self.ends[i], self.ends[i + 1]) for i in ids]
