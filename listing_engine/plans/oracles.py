@@ -45,6 +45,43 @@ FACET_SQL = " UNION ALL ".join(
     for f in ["property_type", "energy_label", "zoning", "construction_type", "type", "status"]
 )
 
+# The matches of all saved searches that can be answered; {as_of} is the time that publication ages count back from.
+SAVED_SEARCH_MATCHES_SQL = f"""SELECT s.search_id, s.sort_field, s.sort_order, coalesce(s.page, 1) AS page, o.*
+FROM {{searches}} s JOIN (SELECT *, CASE WHEN offering_type = 'rent' THEN rent_price ELSE asking_price END AS price_value FROM {{rows}}) o ON o.offering_type = s.offering_type
+  AND (coalesce(len(selected_area), 0) = 0
+    OR list_contains(list_transform(selected_area, lambda x: replace(lower(x), ' ', '-')), replace(lower(o.address_city), ' ', '-')))
+  AND list_contains(CASE WHEN coalesce(len(s.type), 0) = 0 THEN ['single'] ELSE s.type END, o.type)
+  AND (price_min IS NULL OR price_value >= price_min) AND (price_max IS NULL OR price_value <= price_max)
+  AND (coalesce(len(s.energy_labels), 0) = 0 OR list_contains(s.energy_labels, o.energy_label))
+  AND (coalesce(len(s.object_type), 0) = 0 OR list_contains(s.object_type, o.property_type))
+  AND (coalesce(len(s.zoning), 0) = 0 OR list_contains(s.zoning, o.zoning))
+  AND (coalesce(len(s.availability), 0) = 0 OR list_contains(s.availability, lower(trim(o.status))))
+  AND (coalesce(len(s.construction_period), 0) = 0 OR list_contains(s.construction_period, {PERIOD_CASE}))
+  AND (coalesce(s.publication_date, 'no_preference') = 'no_preference'
+    OR (TRY_CAST(o.publish_date AS TIMESTAMP) > {{as_of}} - to_days(CAST(s.publication_date AS INT))
+      AND TRY_CAST(o.publish_date AS TIMESTAMP) <= {{as_of}}))
+  AND coalesce(list_bool_and(list_transform(string_split_regex(trim(coalesce(s.free_text_search, '')), '\\s+'),
+    lambda word: contains(lower(coalesce(o.description, '')), lower(word)))), true)"""
+
+GOOD_SEARCHES = """(SELECT * FROM saved_searches WHERE offering_type IN ('rent', 'buy') AND coalesce(price_min <= price_max, true)
+  AND coalesce(page, 1) >= 1 AND coalesce(publication_date, '1') IN ('no_preference', '1', '3', '5', '10')
+  AND coalesce(list_has_all(['available', 'negotiations', 'unavailable'], availability), true)
+  AND coalesce(sort_order, 'asc') IN ('asc', 'desc')
+  AND coalesce(sort_field, 'price') IN ('relevancy_sort_order', 'publish_date', 'price', 'floor_area'))"""
+
+SEARCH_REQUESTS_SQL = f"""WITH matches AS ({SAVED_SEARCH_MATCHES_SQL.format(searches=GOOD_SEARCHES, rows=DISTINCT_LISTING_OBS, as_of="TIMESTAMP '2024-01-31'")}),
+valued AS (SELECT *, CASE WHEN sort_order = 'asc' THEN 1 ELSE -1 END * CASE sort_field WHEN 'price' THEN price_value
+    WHEN 'floor_area' THEN floor_area ELSE epoch_us(TRY_CAST(publish_date AS TIMESTAMP)) END AS place FROM matches),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY place NULLS LAST, listing_id NULLS LAST, seq) AS rank FROM valued),
+totals AS (SELECT s.search_id, coalesce(s.page, 1) AS page, count(m.search_id) AS total FROM {GOOD_SEARCHES} s LEFT JOIN matches m USING (search_id) GROUP BY ALL)
+SELECT t.search_id, total, rank, offering_type, listing_id, seq, publish_date FROM totals t
+LEFT JOIN ranked r ON r.search_id = t.search_id AND rank > 15 * (t.page - 1) AND rank <= 15 * t.page"""
+
+ALERTS_SQL = f"""WITH matches AS ({SAVED_SEARCH_MATCHES_SQL.format(searches=GOOD_SEARCHES, rows=LISTING_OBS, as_of="o.observed_at::TIMESTAMP")})
+SELECT search_id, offering_type, listing_id, min(seq) AS seq, arg_min(observed_at, seq) AS observed_at,
+  arg_min(struct_pack(v := status), seq).v AS status, arg_min(struct_pack(v := price_value), seq).v AS price_value
+FROM matches WHERE listing_id <> 0 GROUP BY search_id, offering_type, listing_id"""
+
 LATEST_SNAPSHOT_SQL = """SELECT offering_type, snapshot_id, listing_id, version, snapshot_ts, row_hash, status, price, details_jsonb
 FROM (SELECT *, row_number() OVER (PARTITION BY offering_type, listing_id
         ORDER BY snapshot_ts DESC, version DESC, snapshot_id DESC) AS rn FROM snapshot_history) WHERE rn = 1"""
@@ -208,6 +245,8 @@ SELECT s.offering_type, replace(lower(h.address_city), ' ', '-') AS city, s.mont
 FROM s LEFT JOIN h USING (offering_type, listing_id, month) WHERE {ACTIVE} GROUP BY ALL"""
 
 ORACLE_SQL: dict[str, str] = {
+    "search_requests": SEARCH_REQUESTS_SQL,
+    "stream_search_alerts": ALERTS_SQL,
     "market_report": MARKET_SQL,
     "filter_area": FILTER_AREA_SQL,
     "filter_offering": FILTER_OFFERING_SQL,

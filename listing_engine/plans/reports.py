@@ -26,12 +26,14 @@ from ..operators import market as MK
 from ..operators import migrate as M
 from ..operators import quality as Q
 from ..operators import refresh as R
+from ..operators import saved_searches as SS
 from ..operators import search as S
 from ..operators.merge import merge_details
 from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
 from ..sources.sinks import CSV_OPTIONS, read_quarantine, write_csv, write_json, write_quarantine, write_table
+from ..streaming import alerts as ALERTS
 from ..streaming import jobs as STREAM
 from . import jobs as J
 from .history_jobs import update_history
@@ -678,9 +680,27 @@ def search_results_page_report(spark: SparkSession, root: str) -> DataFrame:
     return search_results_page(spark, root)[0]
 
 
+def search_requests_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The page that each saved search asks for; facet counts and rejected searches are written beside it."""
+    answers = SS.answer_searches(
+        _listing_obs(spark, root, distinct=True), read_table(spark, root, "saved_searches"), F.lit(as_of), STANDARD_FACETS
+    )
+    stage(answers.facets, "search-facets")
+    stage(answers.rejected, "searches-rejected")
+    return answers.pages
+
+
 # ---------------------------------------------------------------- streams
 
 
+def stream_search_alerts_report(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per saved search and listing, from the observations as a stream until caught up."""
+    out, ck = work_path(spark, "search-alerts"), work_path(spark, "search-alerts-ck")
+    searches = read_table(spark, root, "saved_searches")
+    ALERTS.start_alert_stream(spark, table_path(root, "observations"), searches, out, ck).awaitTermination()
+    return ALERTS.read_alerts(spark, out)
+
+
 def stream_listings_report(spark: SparkSession, root: str) -> DataFrame:
     """Responses decoded as a stream until caught up; the listing rows written."""
     out, ck = work_path(spark, "stream-listings"), work_path(spark, "stream-listings-ck")

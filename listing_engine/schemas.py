@@ -164,6 +164,14 @@ LEGACY_DETAILS_DDL = (
     "term STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
 
+SEARCH_RUNS_DDL = "run_id STRING, search_areas ARRAY<STRING>"
+SAVED_SEARCHES_DDL = (
+    "search_id BIGINT, offering_type STRING, selected_area ARRAY<STRING>, free_text_search STRING, page INT, "
+    "price_min BIGINT, price_max BIGINT, energy_labels ARRAY<STRING>, type ARRAY<STRING>, sort_field STRING, "
+    "sort_order STRING, publication_date STRING, object_type ARRAY<STRING>, zoning ARRAY<STRING>, "
+    "availability ARRAY<STRING>, construction_period ARRAY<STRING>"
+)
+
 TABLE_DDL = {
     "search_responses": RESPONSES_DDL,
     "detail_pages": PAGES_DDL,
@@ -174,6 +182,8 @@ TABLE_DDL = {
     "image_catalog": IMAGES_DDL,
     "legacy_listings": LEGACY_LISTINGS_DDL,
     "legacy_details": LEGACY_DETAILS_DDL,
+    "search_runs": SEARCH_RUNS_DDL,
+    "saved_searches": SAVED_SEARCHES_DDL,
 }
 
 # Energy labels the search accepts, best first; the site has no F or G.

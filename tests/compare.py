@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "search_responses", "detail_pages", "observations", "legacy_listings", "legacy_details", "listing_dim",
-    "snapshot_history", "refresh_queue", "image_catalog",
+    "snapshot_history", "refresh_queue", "image_catalog", "saved_searches",
 ]
 
 

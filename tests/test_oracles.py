@@ -8,6 +8,8 @@ from listing_engine.plans.oracles import ORACLE_SQL
 from .compare import assert_same, duck
 
 REPORTS = {
+    "search_requests": r.search_requests_report,
+    "stream_search_alerts": r.stream_search_alerts_report,
     "market_report": r.market_report,
     "filter_area": r.filter_area_report,
     "filter_offering": r.filter_offering_report,
