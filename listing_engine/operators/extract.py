@@ -269,13 +269,17 @@ def apply_cleaners(df: DataFrame, cleaners: Mapping[str, Callable[[Column], Colu
     return df.select(*cols)
 
 
+# Outcomes whose markup goes to quarantine.
+QUARANTINED = ("partial", "rejected", "error")
+
+
 def page_outcomes(pages: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
     """Every capture with its parsed, cleaned detail record and its outcome.
 
     Outcomes: ``empty``, ``blocked``, ``rejected`` (screening), ``error``
     (the page could not be parsed), ``partial`` (no price) and ``ok``.  The
     whole chain is one projection over the pages, so each page is parsed
-    once and nothing is joined back.
+    once and nothing is joined back.  Only pages for quarantine keep their markup.
     """
     parsed = parse_pages(flag_bad_captures(pages, marker))
     screened = extract_description(extract_status(screen_pages(parsed)))
@@ -295,7 +299,8 @@ def page_outcomes(pages: DataFrame, marker: str = BLOCK_MARKER) -> DataFrame:
         .when(F.col("detail.partial"), F.lit("partial"))
         .otherwise(F.lit("ok"))
     )
-    return joined.withColumn("outcome", outcome).drop("facts")
+    judged = joined.withColumn("outcome", outcome).drop("facts")
+    return judged.withColumn("html", F.when(F.col("outcome").isin(*QUARANTINED), F.col("html")))
 
 
 def latest_capture(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -304,11 +309,11 @@ def latest_capture(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def make_tombstones(outcomes: DataFrame) -> DataFrame:
+def make_tombstones(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per blocked, rejected or failed page: id and status ``[PARSE_FAILED]``."""
     failed = outcomes.where(F.col("outcome").isin("blocked", "rejected", "error"))
     return failed.select(
-        *PAGE_KEY, F.lit(TOMBSTONE_STATUS).alias("status"), F.col("outcome").alias("reason")
+        *PAGE_KEY, F.lit(TOMBSTONE_STATUS).alias("status"), F.col("outcome").alias("reason"), *keep
     )
 
 
@@ -320,6 +325,6 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
         F.count_if(o.isin("rejected", "error", "blocked")).alias("tombstones"),
         F.count_if(o == "blocked").alias("blocked"),
         F.count_if(o == "rejected").alias("parse_failures"),
-        F.count_if(o.isin("partial", "rejected", "error")).alias("quarantined"),
+        F.count_if(o.isin(*QUARANTINED)).alias("quarantined"),
         F.count_if(o == "empty").alias("empty"),
     )

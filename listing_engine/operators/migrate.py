@@ -2,7 +2,7 @@
 
 The legacy log has one listing row per sighting and detail rows that point at
 a sighting (``listing_record_id``).  Its times carry no zone and are read as
-UTC (the jobs run with a UTC session zone).
+UTC, whatever the session's time zone is.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsonenc import json_object, json_value
+from ..functions.times import utc_timestamp
 from ..schemas import DIMENSION_COLUMNS, SNAPSHOT_ID_FACTOR, STATIC_TYPES
 from .chunked import CHUNK, carry_across_chunks, with_chunks
 
@@ -27,11 +28,6 @@ LEGACY_DOCUMENT_FIELDS = ["construction_year", "deposit", "living_area", "volume
 LEGACY_EXTRA = ["floor_area", "plot_area", "number_of_rooms", "energy_label"]
 
 
-def as_utc(c) -> Column:
-    """A zone-less timestamp read as UTC."""
-    return F.col(c).cast("timestamp") if isinstance(c, str) else c.cast("timestamp")
-
-
 def backfill_listings(legacy: DataFrame) -> DataFrame:
     """One dimension row per legacy id, from its earliest address group.
 
@@ -48,7 +44,7 @@ def backfill_listings(legacy: DataFrame) -> DataFrame:
     best = groups.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return best.select(
         "offering_type", F.col("property_id").alias("listing_id"), *LEGACY_STATIC,
-        as_utc("_first").alias("first_seen_at"), as_utc("_last").alias("last_seen_at"),
+        utc_timestamp("_first").alias("first_seen_at"), utc_timestamp("_last").alias("last_seen_at"),
     )
 
 
@@ -100,7 +96,7 @@ def backfill_snapshots(legacy: DataFrame, details: DataFrame) -> DataFrame:
         (F.col("property_id") * F.lit(SNAPSHOT_ID_FACTOR) + F.col("version")).cast("bigint").alias("snapshot_id"),
         F.col("property_id").alias("listing_id"),
         "version",
-        as_utc("created_at").alias("snapshot_ts"),
+        utc_timestamp("created_at").alias("snapshot_ts"),
         "row_hash",
         "status",
         F.col("_price").try_cast("decimal(10,2)").alias("price"),

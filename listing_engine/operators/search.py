@@ -20,8 +20,11 @@ from ..functions.text import python_slug, slug, trim_ws
 from ..functions.times import utc_timestamp
 from ..schemas import CONSTRUCTION_PERIODS, PAGE_SIZE, PUBLICATION_DAYS, UNKNOWN_PERIOD
 from ..session import ensure_checkpoint_dir
+from .ranking import rows_at_ranks
 
 NO_PREFERENCE = "no_preference"
+# Results that a single task may sort to find a page.
+TOP_ROWS = 10_000
 
 
 def listing_rows(obs: DataFrame) -> DataFrame:
@@ -277,15 +280,18 @@ def sort_results(df: DataFrame, field: str = "publish_date", ascending: bool = F
 def page_results(df: DataFrame, page: int, size: int = PAGE_SIZE, field: str = "publish_date", ascending: bool = False) -> DataFrame:
     """One page of ordered results with ranks ``(page-1)*size+1 .. page*size``.
 
-    Planned as a distributed top-k (``page * size`` rows per task at most),
-    then ranked on the small remainder.
+    The first pages are a distributed top-k.  Later ones are found by counting, so that
+    no task ever holds the results before them.
     """
     if page < 1:
         raise ValueError("pages count from 1")
-    order = result_order(field, ascending)
-    top = df.orderBy(*order).limit(page * size)
+    order, low, high = result_order(field, ascending), (page - 1) * size + 1, page * size
+    if high > TOP_ROWS:
+        wanted = df.sparkSession.range(1).select(F.lit(0).alias("_all"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+        return rows_at_ranks(df.withColumn("_all", F.lit(0)), "_all", order, wanted).drop("_all")
+    top = df.orderBy(*order).limit(high)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.where(F.col("rank") > (page - 1) * size)
+    return ranked.where(F.col("rank") >= low)
 
 
 def expand_pages(totals: DataFrame, start: int = 1, end: int | None = None, size: int = PAGE_SIZE) -> DataFrame:

@@ -23,9 +23,9 @@ from ..operators import migrate as M
 from ..operators import quality as Q
 from ..operators import refresh as R
 from ..operators.merge import MERGED_DETAIL_COLUMNS, merge_details
-from ..schemas import OBSERVATION_DDL, QUEUE_COLUMNS
+from ..schemas import DETAIL_FIELDS, OBSERVATION_DDL, QUEUE_COLUMNS
 from ..sources.files import rename
-from ..sources.sinks import write_quarantine, write_table
+from ..sources.sinks import read_csv, write_csv, write_quarantine, write_table
 from .history_jobs import HistoryUpdate, update_history
 from .tables import stage, table_path
 
@@ -82,9 +82,9 @@ def detail_observations(outcomes: DataFrame, listings: DataFrame | None) -> Data
             "listing_id", "offering_type", F.col("captured_at").alias("observed_at"), "seq", "status", "energy_label",
             *MERGED_DETAIL_COLUMNS,
         )
-    failed = X.make_tombstones(outcomes).join(
-        outcomes.select(*X.PAGE_KEY, "captured_at"), X.PAGE_KEY, "inner"
-    ).select("listing_id", "offering_type", F.col("captured_at").alias("observed_at"), "seq", "status")
+    failed = X.make_tombstones(outcomes, keep=["captured_at"]).select(
+        "listing_id", "offering_type", F.col("captured_at").alias("observed_at"), "seq", "status"
+    )
     return as_observations(rows).unionByName(as_observations(failed))
 
 
@@ -115,6 +115,16 @@ def quarantine_rows(outcomes: DataFrame, listings: DataFrame | None) -> DataFram
     return latest.select("date", "city", "listing_id", "stripped")
 
 
+def latest_outcomes(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What came of the latest capture of each wanted page (run_id, offering_type, listing_id).
+
+    Pages are parsed where they are read, so only facts are shuffled, and the markup of
+    pages that go to quarantine.
+    """
+    key = ["run_id", "offering_type", "listing_id"]
+    return X.latest_capture(X.page_outcomes(pages).join(wanted, key, "left_semi"), key)
+
+
 def load_details(
     responses: DataFrame,
     pages: DataFrame,
@@ -129,9 +139,7 @@ def load_details(
     merged rows or tombstones, history, quarantine and the refresh queue."""
     listings = I.dedup_listings(I.load_listing_rows(responses)[0])
     wanted = listings.select("run_id", "offering_type", F.col("id").alias("listing_id"))
-    run_pages = X.latest_capture(pages.join(wanted, ["run_id", "offering_type", "listing_id"], "left_semi"),
-                                 ["run_id", "offering_type", "listing_id"])
-    outcomes = stage(X.page_outcomes(run_pages), "page-outcomes")
+    outcomes = stage(latest_outcomes(pages, wanted), "page-outcomes")
     observations = stage(detail_observations(outcomes, listings), "detail-observations")
     history = update_history(observations, dimension, snapshots)
     quarantine = quarantine_rows(outcomes, listings)
@@ -172,6 +180,35 @@ def refresh_due(
                      new_queue.select(*QUEUE_COLUMNS), added, removed)
 
 
+# Columns of exported detail rows; those of the folders come last.
+EXPORTED_DETAILS_DDL = ", ".join([
+    "offering_type STRING", "run_id STRING", "seq BIGINT", "property_id BIGINT",
+    *[f"{name} {_OBS_TYPES[name]}" for name in [*DETAIL_FIELDS, "description"]], "date STRING", "offering STRING", "areas STRING",
+])
+
+
+def export_runs(listings: DataFrame, pages: DataFrame, runs: DataFrame, target: str) -> None:
+    """Append the listing and the detail rows of search runs as CSV, each run under the areas it searched.
+
+    ``runs`` has run_id and search_areas.  Rows go to ``<target>/listings`` and
+    ``<target>/details``; pages that gave no detail record, and runs that searched no areas
+    (refreshes), are left out.
+    """
+    stored = X.page_outcomes(pages).where(F.col("outcome").isin("ok", "partial"))
+    details = stored.select("offering_type", "run_id", "seq", "detail.property_id", *[f"detail.{name}" for name in [*DETAIL_FIELDS, "description"]], "captured_at")
+    for name, rows in {"listings": listings, "details": details}.items():
+        searched = rows.join(runs.select("run_id", "search_areas"), "run_id").select(*rows.columns, "search_areas")
+        # The time and the list of areas only name folders.
+        write_csv(searched, os.path.join(target, name), F.col("search_areas"), leave_out=["captured_at", "search_areas"])
+
+
+def read_exported_details(spark: SparkSession, target: str) -> DataFrame:
+    """The detail rows that ``export_runs`` has written."""
+    rows = read_csv(spark, os.path.join(target, "details"), EXPORTED_DETAILS_DDL)
+    # A folder can't have an empty name.
+    return rows.withColumn("areas", F.coalesce("areas", F.lit(""))).select("date", "offering_type", "areas", "run_id", "seq", "property_id", *DETAIL_FIELDS, "description")
+
+
 def publish(run: DetailRun, target: str) -> None:
     """Write history, dimension and queue as the stored tables of a new folder.
 

@@ -28,11 +28,12 @@ from ..operators import quality as Q
 from ..operators import refresh as R
 from ..operators import saved_searches as SS
 from ..operators import search as S
+from ..operators.fair_rent import expected_rents
 from ..operators.merge import merge_details
 from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
-from ..sources.sinks import CSV_OPTIONS, read_quarantine, write_csv, write_json, write_quarantine, write_table
+from ..sources.sinks import read_csv, read_quarantine, write_csv, write_json, write_quarantine, write_table
 from ..streaming import alerts as ALERTS
 from ..streaming import jobs as STREAM
 from . import jobs as J
@@ -203,7 +204,7 @@ def write_table_report(spark: SparkSession, root: str, fmt: str = "parquet") ->
     listings = _listings(spark, root)
     write_table(listings, target, fmt)
     if fmt == "csv":
-        back = spark.read.schema(listings.schema).options(**CSV_OPTIONS).csv(target)
+        back = read_csv(spark, target, listings.schema)
     else:
         back = spark.read.schema(listings.schema).parquet(target)
     return back.select(*LISTING_COLUMNS)
@@ -215,10 +216,17 @@ def export_listing_csv_report(spark: SparkSession, root: str, areas=("Amstel Vee
     listings = _listings(spark, root)
     framed = write_csv(listings, target, list(areas))
     schema = ", ".join(f"`{c}` string" for c in framed.columns)
-    back = spark.read.schema(schema).options(**CSV_OPTIONS).csv(target)
+    back = read_csv(spark, target, schema)
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in framed.dtypes])
 
 
+def export_runs_csv_report(spark: SparkSession, root: str) -> DataFrame:
+    """Listing and detail rows of every search run as CSV, under the run's own areas; the detail rows read back."""
+    target = work_path(spark, "runs-csv")
+    J.export_runs(_listings(spark, root), _pages(spark, root), read_table(spark, root, "search_runs"), target)
+    return J.read_exported_details(spark, target)
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -313,9 +321,7 @@ def merge_details_report(spark: SparkSession, root: str) -> DataFrame:
 def _run_outcomes(spark, root):
     listings = I.dedup_listings(_listings(spark, root))
     wanted = listings.select("run_id", "offering_type", F.col("id").alias("listing_id"))
-    key = ["run_id", "offering_type", "listing_id"]
-    pages = X.latest_capture(_pages(spark, root).join(wanted, key, "left_semi"), key)
-    return listings, X.page_outcomes(pages)
+    return listings, J.latest_outcomes(_pages(spark, root), wanted)
 
 
 def run_summary_report(spark: SparkSession, root: str) -> DataFrame:
@@ -428,6 +434,11 @@ def listing_history_report(spark: SparkSession, root: str) -> DataFrame:
     return MK.listing_states(read_table(spark, root, "snapshot_history"), read_table(spark, root, "listing_dim"))
 
 
+def fair_rent_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which rentals ask much more or less than homes like them?"""
+    return expected_rents(_obs(spark, root))
+
+
 def market_report(spark: SparkSession, root: str) -> DataFrame:
     """What was on the market each month in each city, what was new, and at what median price?"""
     return MK.market_figures(_valid_obs(spark, root))

@@ -11,7 +11,7 @@ from listing_engine.operators import history as H
 from listing_engine.operators import search as S
 from listing_engine.plans.history_jobs import update_history
 from listing_engine.plans.tables import read_table
-from listing_engine.sources.sinks import CSV_OPTIONS, read_quarantine, write_quarantine, write_table
+from listing_engine.sources.sinks import read_csv, read_quarantine, write_quarantine, write_table
 
 from .helpers import empty_dimension, empty_snapshots, observations, page_html, pages, ts
 
@@ -31,10 +31,10 @@ def test_search_filters_reach_the_scan(spark, sf001):
 
 
 def test_csv_gives_back_what_was_written(spark, tmp_path):
-    texts = ["", None, " padded ", 'a "quoted", one', "two\nlines", "back\\slash", "tab\t"]
+    texts = ["", None, " padded ", 'a "quoted", one', "two\nlines", "back\\slash", "tab\t", "\\N", "\\", "\\\\N"]
     df = spark.createDataFrame([(i, t, "rent") for i, t in enumerate(texts)], "id int, text string, offering_type string")
     write_table(df, str(tmp_path / "t"), "csv")
-    back = spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(str(tmp_path / "t"))
+    back = read_csv(spark, str(tmp_path / "t"), df.schema)
     assert [r.text for r in back.orderBy("id").collect()] == texts
 
 

@@ -97,3 +97,14 @@ def test_description_packing_round_trip(spark):
     assert packed[3].description is None and packed[4].description is None
     back = {r.snapshot_id: r.description for r in H.unpack_descriptions(H.pack_descriptions(snaps)).collect()}
     assert back == {1: "Mooi huis ë", 2: "", 3: None, 4: None}
+
+
+def test_legacy_times_are_utc_in_any_session(spark):
+    row = {"record_id": 1, "property_id": 5, "offering_type": "rent", "created_at": dt.datetime(2022, 3, 13, 2, 30), "updated_at": day(1)}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        log = legacy(spark, [row])
+        found = M.backfill_listings(log).select(F.unix_seconds("first_seen_at")).first()[0], M.backfill_snapshots(log, details(spark, [])).select(F.unix_seconds("snapshot_ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert set(found) == {int(dt.datetime(2022, 3, 13, 2, 30, tzinfo=dt.timezone.utc).timestamp())}
