@@ -1,10 +1,9 @@
 """Find passages of test items in a training corpus with a positional index.
 
-The index lists, for every word that occurs in a test item, where each document has
-it.  A test item is looked up as windows of ten words.  The rarest words of a window
-give the places where it could lie: where two of them stand about as far apart as in the
-item.  Only there are the lists of all words of the item compared, so frequent words are
-read next to places that rare ones have already found.
+A test item is looked up as windows of ten words.  The index lists, for the rarest words
+of every window, where each document has them.  A passage could lie where two of them stand
+about as far apart as in the item.  Only there are the places of all words of the item
+compared, so frequent words are read in documents that rare ones have already found.
 
 The words found there are judged twice: a passage is exact if ten words in a row are the
 same, and near if they are but for a word put in, left out or changed here and there.
@@ -42,11 +41,9 @@ def _item_words(items: DataFrame) -> DataFrame:
     return words.select("item", "size", F.posexplode("words").alias("place", "word"))
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(doc, at, word): every place of the vocabulary's words, and after each document's last word a NULL word."""
-    places = docs.select("doc", F.posexplode(F.array_append(words_of(F.col("text")), F.lit(None).cast("string"))).alias("at", "word"))
-    known = vocabulary.withColumn("known", F.lit(True))
-    return stage(places.join(known, "word", "left").where("known OR word IS NULL").select("doc", "at", "word"), "word-index")
+def places(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(doc, at, word): every place of the vocabulary's words in the texts (doc, text)."""
+    return texts.select("doc", F.posexplode(words_of(F.col("text"))).alias("at", "word")).join(vocabulary, "word").select("doc", "at", "word")
 
 
 def _missing(size: Column) -> Column:
@@ -54,13 +51,12 @@ def _missing(size: Column) -> Column:
     return F.floor(size / 10).cast("int")
 
 
-def _rarest_words(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _rarest_words(frequency: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """(item, size, place, word): of every window of the items as many of the rarest words as leave two that must be there.
 
     A window that lacks more words in all documents than may be missing cannot occur and
     is left out.
     """
-    frequency = index.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
     counted = items.join(frequency, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     ahead = W.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     words = F.array_sort(F.collect_list(F.struct("n", "word", "place")).over(ahead))
@@ -70,21 +66,33 @@ def _rarest_words(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return possible.select("item", "size", F.inline(F.slice("words", 1, missing + 2))).where("n > 0").select("item", "size", "place", "word").distinct()
 
 
-def find_matches(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(doc, item, size, shift, at): words that documents share with an item where a passage of it could lie.
+def likely_passages(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, item, shift): where a passage of an item could lie, by its rarest words.
 
     The shift is the distance between a word's places in the two.
     """
-    wanted = stage(_rarest_words(index, items, window), "rarest-words")
-    rare = index.join(wanted.select("word").distinct(), "word", "left_semi").join(wanted, "word")
-    rare = rare.select("doc", "item", "size", "place", (F.col("at") - F.col("place")).alias("shift"))
+    rare = index.join(wanted, "word").select("doc", "item", "size", "place", (F.col("at") - F.col("place")).alias("shift"))
     nearby = W.partitionBy("doc", "item").orderBy("shift").rangeBetween(-SLACK_WORDS, SLACK_WORDS)
     likely = rare.withColumn("low", F.min("place").over(nearby)).withColumn("high", F.max("place").over(nearby)).where("size = 1 OR low < high")
     around = F.sequence(F.col("shift") - SLACK_WORDS, F.col("shift") + SLACK_WORDS)
-    shifts = likely.select("doc", "item", F.explode(around).alias("shift")).distinct()
-    expected = stage(shifts, "likely-passages").join(items, "item").withColumn("at", F.col("shift") + F.col("place"))
+    return likely.select("doc", "item", F.explode(around).alias("shift")).distinct()
+
+
+def find_matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """(doc, item, size, shift, at): words that documents share with an item where a passage of it could lie.
+
+    The index is stored for the rarest words only.  Those of all other words are read from
+    the documents that the rare ones point to.
+    """
+    vocabulary = items.select("word").distinct()
+    frequency = places(texts, vocabulary).groupBy("word").agg(F.count("*").alias("n"))
+    wanted = stage(_rarest_words(frequency, items, window), "rarest-words")
+    index = stage(places(texts, wanted.select("word").distinct()), "word-index")
+    likely = stage(likely_passages(index, wanted), "likely-passages")
+    found = places(texts.join(likely.select("doc").distinct(), "doc", "left_semi"), vocabulary)
+    expected = likely.join(items, "item").withColumn("at", F.col("shift") + F.col("place"))
     # Equal rows of the corpus have the same places; each counts once.
-    return index.join(expected, ["doc", "at", "word"]).select("doc", "item", "size", "shift", "at").distinct()
+    return found.join(expected, ["doc", "at", "word"]).select("doc", "item", "size", "shift", "at").distinct()
 
 
 def exact_passages(matches: DataFrame, window: int) -> DataFrame:
@@ -124,14 +132,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     doc = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("version"))
     texts = docs.select(doc.alias("doc"), F.col(text).cast("string").alias("text"))
     wanted = stage(_item_words(items.select(F.col("item_id").cast("string").alias("item_id"), "text")), "item-words")
-    index = build_index(texts, wanted.select("word").distinct())
-    matches = stage(find_matches(index, wanted, window), "matching-words")
+    matches = stage(find_matches(texts, wanted, window), "matching-words")
     found = stage(exact_passages(matches, window), "passages")
     hits = found.select("doc", "at").distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
     names_in = lambda found: found.select("doc", F.col("item.item_id").alias("name")).distinct().groupBy("doc").agg(F.array_sort(F.collect_list("name")).alias("names"))
     exact = hits.join(names_in(found).withColumnRenamed("names", "items"), "doc")
     near = names_in(near_passages(matches, window)).withColumnRenamed("names", "near_items")
-    sizes = index.where("word IS NULL").select("doc", F.col("at").cast("long").alias("n_words")).distinct()
+    sizes = texts.select("doc", F.size(words_of(F.col("text"))).cast("long").alias("n_words")).distinct()
     none = F.array().cast("array<string>")
     # Exact passages are near ones too.
     return sizes.join(near.join(exact, "doc", "left"), "doc", "left").select(

@@ -48,6 +48,7 @@ def _script_of_bytes() -> np.ndarray:
 
 
 _SCRIPTS = _script_of_bytes()
+_ASCII_LETTERS = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 
 
 @dataclass
@@ -164,8 +165,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
             for block in text_blocks(batch.column(1), 8 << 20):
                 words, n = find_words(block), len(block)
                 letters = np.concatenate([[0], np.cumsum(_SCRIPTS[block.data] > 0)])
-                some = np.diff(letters[block.offsets]) > 0
-                for i in np.flatnonzero(~some | (np.diff(block.offsets) < 40)):
+                some = np.ones(n, bool)
+                # Bytes beyond ASCII may be signs or digits as well as letters.
+                ascii_letters = np.concatenate([[0], np.cumsum(_ASCII_LETTERS[block.data])])
+                for i in np.flatnonzero(np.diff(ascii_letters[block.offsets]) == 0):
                     some[i] = _has_letter(batch.column(1)[block.first + i].as_py())
                 some &= bool(model.names)
                 share, chosen, spans = np.zeros(n), np.full(n, len(model.names)), pa.array([[]] * n, _SPANS)

@@ -45,3 +45,30 @@ def test_passages_with_small_edits(spark):
     found = {r.doc_id: r for r in find_contamination(rows, wanted).collect()}
     assert [found[i].near_items for i in range(4)] == [["0"], ["0"], ["0"], []] and [found[i].n_hit for i in (0, 1, 2)] == [0, 0, 0]
     assert {i: r.near_items for i, r in found.items()} == {i: [k for k, item in items.items() if is_near(words, item)] for i, words in docs.items()}
+
+
+def test_hits_equal_a_search_for_every_window(spark):
+    r = random.Random(8)
+    common = prose(1, 400, 60)
+    items = {str(i): prose(70 + i, n, 90) for i, n in enumerate((30, 12, 10, 9, 3, 1, 0))}
+    docs = {}
+    for i in range(80):
+        words = [r.choice(common) for _ in range(r.randrange(60))]
+        for _ in range(r.randrange(3)):
+            item = items[r.choice(list(items))]
+            low = r.randrange(len(item) + 1)
+            words[(at := r.randrange(len(words) + 1)) : at] = item[low : low + r.randrange(8, 20)]
+        docs[i] = words
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()] + [(900, None)], "doc_id long, text string")
+    wanted = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id string, text string")
+    for row in find_contamination(rows, wanted).collect():
+        words = [w.lower() for w in docs.get(row.doc_id, [])]
+        hit, names = set(), set()
+        for name, item in items.items():
+            item, size = [w.lower() for w in item], min(10, len(item))
+            for window in {tuple(item[i : i + size]) for i in range(len(item) - size + 1) if size}:
+                for at in range(len(words) - size + 1):
+                    if tuple(words[at : at + size]) == window:
+                        hit |= set(range(at, at + size))
+                        names.add(name)
+        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))

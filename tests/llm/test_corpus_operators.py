@@ -118,13 +118,13 @@ def test_repeated_bytes(docs, texts, no_docs):
 
 def test_contamination(spark, docs, texts, no_docs):
     inside = words(texts[3])
-    items = [("b", " ".join(inside[5:30]).upper()), ("a", "short words"), ("c", "never seen anywhere"), ("d", None), ("e", "w1é")]
+    items = [("b", " ".join(inside[5:30]).replace("w", "W")), ("a", "short words"), ("c", "never seen anywhere"), ("d", None), ("e", "w1é")]
     items = spark.createDataFrame(items, "item_id string, text string")
     found = by_id(find_contamination(docs, items))
     assert found[14]["items"] == ["a"] and found[14].n_hit == 2 and found[14].n_words == 3
     assert found[11].n_words == 0 and found[12]["items"] == []
-    single = [w.lower() for w in inside].count("w1é")
-    assert "b" not in found[3]["items"] or found[3].n_hit >= 25 + single - 25
+    single = [i for i, w in enumerate(inside) if w == "w1é"]
+    assert "b" in found[3]["items"] and found[3].n_hit == len({*range(5, 30), *single})
     assert find_contamination(no_docs, items).count() == 0
 
 
@@ -191,6 +191,10 @@ def test_languages_and_spans(spark, no_docs):
     odd = [(1, en * 3), (2, de * 3), (3, en * 4 + de * 3), (4, None), (5, "12 + 34 — …"), (6, "")]
     found = by_id(identify_languages(spark.createDataFrame(odd, "doc_id long, text string"), model))
     assert [found[i].lang for i in range(1, 7)] == ["en", "de", "en", "und", "und", "und"]
+    # Signs and digits are no letters, however many there are; letters of a script never learned are.
+    signs = [(1, "。" * 60), (2, "× ÷ ٣٤٥ " * 40), (3, "१२३ — “”" * 30), (4, "。" * 60 + "字"), (5, "ж" * 60)]
+    got = by_id(identify_languages(spark.createDataFrame(signs, "doc_id long, text string"), model))
+    assert [got[i].lang == "und" for i in range(1, 6)] == [True, True, True, False, False]
     assert [s.lang for s in found[3].spans] == ["en", "de"] and abs(found[3].spans[1].start - 40) <= 1
     assert identify_languages(no_docs, model).count() == 0
 
