@@ -23,14 +23,15 @@ WINDOW_WORDS = 10
 #: and of every ten words one may be missing.
 SLACK_WORDS = 2
 
-#: Runs of ASCII letters, digits and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What lies between words: all ASCII characters but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text in order, with A-Z in lower case; none if it is NULL."""
-    return F.coalesce(F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    # Splitting takes an eighth of the time of extracting.
+    return F.coalesce(F.array_remove(F.split(F.translate(text, _UPPER, _UPPER.lower()), BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _item_words(items: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _rarest_words(frequency: DataFrame, items: DataFrame, window: int) -> DataFr
 
 
 def likely_passages(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc, item, shift): where a passage of an item could lie, by its rarest words.
+    """(doc, item, size, shift): where a passage of an item could lie, by its rarest words.
 
     The shift is the distance between a word's places in the two.
     """
@@ -75,24 +76,30 @@ def likely_passages(index: DataFrame, wanted: DataFrame) -> DataFrame:
     nearby = W.partitionBy("doc", "item").orderBy("shift").rangeBetween(-SLACK_WORDS, SLACK_WORDS)
     likely = rare.withColumn("low", F.min("place").over(nearby)).withColumn("high", F.max("place").over(nearby)).where("size = 1 OR low < high")
     around = F.sequence(F.col("shift") - SLACK_WORDS, F.col("shift") + SLACK_WORDS)
-    return likely.select("doc", "item", F.explode(around).alias("shift")).distinct()
+    return likely.select("doc", "item", "size", F.explode(around).alias("shift")).distinct()
 
 
 def find_matches(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """(doc, item, size, shift, at): words that documents share with an item where a passage of it could lie.
 
-    The index is stored for the rarest words only.  Those of all other words are read from
-    the documents that the rare ones point to.
+    The index is stored for the rarest words only.  All other words are read in the
+    documents that the rare ones point to.
     """
-    vocabulary = items.select("word").distinct()
-    frequency = places(texts, vocabulary).groupBy("word").agg(F.count("*").alias("n"))
+    frequency = places(texts, items.select("word").distinct()).groupBy("word").agg(F.count("*").alias("n"))
     wanted = stage(_rarest_words(frequency, items, window), "rarest-words")
     index = stage(places(texts, wanted.select("word").distinct()), "word-index")
     likely = stage(likely_passages(index, wanted), "likely-passages")
-    found = places(texts.join(likely.select("doc").distinct(), "doc", "left_semi"), vocabulary)
-    expected = likely.join(items, "item").withColumn("at", F.col("shift") + F.col("place"))
+
+    # Each document is read once for all passages that it may have, and only their words are passed on.
+    of_doc = likely.groupBy("doc").agg(F.collect_list(F.struct("item", "size", "shift")).alias("passages"))
+    found = texts.join(of_doc, "doc").select("doc", words_of(F.col("text")).alias("words"), "passages").select("doc", "words", F.inline("passages"))
+    start = F.greatest("shift", F.lit(0))
+    found = found.select("doc", "item", "size", "shift", start.alias("start"), F.slice("words", start + 1, F.greatest(F.col("shift") + F.col("size") - start, F.lit(0))).alias("there"))
+    whole = items.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+    same = F.filter("words", lambda x: x["word"] == F.get("there", F.col("shift") + x["place"] - F.col("start")))
+    matches = found.join(whole, "item").select("doc", "item", "size", "shift", F.explode(same).alias("match"))
     # Equal rows of the corpus have the same places; each counts once.
-    return found.join(expected, ["doc", "at", "word"]).select("doc", "item", "size", "shift", "at").distinct()
+    return matches.select("doc", "item", "size", "shift", (F.col("shift") + F.col("match.place")).alias("at")).distinct()
 
 
 def exact_passages(matches: DataFrame, window: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import table_path
 
-WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 
 
 #: Too short, repetitive, too many capitals, and signs of markup: conditions on the text ("body") and its words.
@@ -40,7 +40,7 @@ def _failure_counts(docs: DataFrame, labels: DataFrame, failures: dict[str, str]
         failed = failed + F.when(F.expr(fails), 1 << i).otherwise(0)
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     marks = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), body.alias("body"))
-    marks = marks.withColumn("words", F.regexp_extract_all("body", F.lit(WORD), F.lit(0)))
+    marks = marks.withColumn("words", F.array_remove(F.split("body", BETWEEN_WORDS), ""))
     marks = marks.select("doc_id", "part", F.sha2("body", 256).alias("version"), failed.alias("failed"))
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     marks = marks.join(known, "doc_id", "left").fillna(False, ["good", "toxic"])
