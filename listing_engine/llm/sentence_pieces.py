@@ -7,13 +7,17 @@ the sorted hashes of the pieces, and the best candidate is kept as the back poin
 A candidate scores by its length if merging would have kept it apart from the piece
 before it, and nothing otherwise.  Exactly one does at each position, so the path is
 the one that merging pairs by rank, the definition of BPE, arrives at.
+
+Words are first cut between characters that stand side by side in no piece, since
+nothing merges there.  So a long text without spaces is many short words too.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ _NEVER = np.int32(1 << 30)
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of text whose words are looked up at once.
 PART_BYTES = 3 << 20
+#: Characters of a word from which on it is encoded by itself; few words share such a length.
+LONG_WORD = 64
 
 
 class SortedKeys:
@@ -60,6 +66,8 @@ class Vocabulary:
     right: np.ndarray
     pairs: SortedKeys  # the rank of the piece that two ids join to
     longest: int
+    ids: dict[str, int]
+    neighbours: SortedKeys  # two characters that stand side by side in a piece
     text: np.ndarray  # the bytes of all pieces, one after another
     text_ends: np.ndarray
     bytes_from: int  # the id of byte 0
@@ -91,11 +99,13 @@ def read_vocabulary(path: str) -> Vocabulary:
         if len(parts) == 2 and parts[0] in plain and parts[1] in plain:
             reached[piece] = i
             rank[i], left[i], right[i] = places[i], plain[parts[0]], plain[parts[1]]
+    neighbours = np.array(sorted({ord(a) << 32 | ord(b) for piece in reached for a, b in zip(piece, piece[1:])}), np.uint64)
     first_byte = next(i for i in numbers if model.is_byte(i))
     raw = [bytes([i - first_byte]) if model.is_byte(i) else pieces[i].replace(SPACE, " ").encode() if pieces[i] in plain else b"" for i in numbers]
     return Vocabulary(
         SortedKeys([_hash_of(p) for p in reached], list(reached.values())), rank, left, right,
         SortedKeys(mix(np.array(list(pairs), np.uint64)), list(pairs.values())), max(map(len, reached)),
+        reached, SortedKeys(mix(neighbours), [0] * len(neighbours)),
         np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]), first_byte,
     )
 
@@ -159,19 +169,52 @@ def _encode_equal(v: Vocabulary, chars: np.ndarray) -> tuple[np.ndarray, np.ndar
     return last[:, 1:], on_path[:, 1:]
 
 
+def _encode_long(v: Vocabulary, chars: np.ndarray, stays_apart: Callable[[int, int], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one long word, whose positions have no other words to share a pass with."""
+    text = np.minimum(chars, 0x10FFFF).astype(np.uint32).tobytes().decode("utf-32-le")
+    last, size = [-1], [0]
+    for end in range(1, len(text) + 1):
+        for width in range(1, min(end, v.longest) + 1):
+            piece, before = v.ids.get(text[end - width : end]), last[end - width]
+            if piece is not None and (before < 0 or stays_apart(before, piece)):
+                break
+        else:
+            piece, width = -2, 1
+        last.append(piece)
+        size.append(width)
+    on_path, at = np.zeros((1, len(text) + 1), bool), len(text)
+    while at:
+        on_path[0, at] = True
+        at -= size[at]
+    return np.array([last[1:]], np.int32), on_path[:, 1:]
+
+
+def _cut_between_pieces(v: Vocabulary, chars: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the parts that words fall into where no piece can cross, and where each word's parts begin and end."""
+    new = np.ones(len(chars) + 1, bool)
+    joined, _ = v.neighbours.find(mix(chars[:-1].astype(np.uint64) << np.uint64(32) | chars[1:]))
+    new[joined + 1] = False
+    limits = np.concatenate([[0], np.cumsum(lengths)])
+    new[limits] = True
+    starts = np.flatnonzero(new)
+    return np.diff(starts), np.searchsorted(starts, limits)
+
+
 def encode_words(v: Vocabulary, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of words, given as their joined UTF-8 bytes and the size of each; and where each word's ids begin and end."""
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = np.diff(np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[np.concatenate([[0], np.cumsum(sizes)])])
     # A space becomes the mark that stands for it; that mark itself has no piece and is spelt in bytes.
     chars = np.where(chars == 0x20, ord(SPACE), np.where(chars == ord(SPACE), 0x110000, chars)).astype(np.uint32)
+    lengths, parts_of = _cut_between_pieces(v, chars, lengths)
     starts = np.cumsum(lengths) - lengths
+    stays_apart = lru_cache(1 << 20)(lambda a, b: bool(_stay_apart(v, np.array([a]), np.array([b]))[0]))
     word, place, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
     for length in np.unique(lengths[lengths > 0]):
         same = np.flatnonzero(lengths == length)
-        for part in np.array_split(same, -(-len(same) * length // 2_000_000)):
+        for part in np.array_split(same, len(same) if length > LONG_WORD else -(-len(same) * length // 2_000_000)):
             matrix = chars[starts[part][:, None] + np.arange(length)]
-            last, path = _encode_equal(v, matrix)
+            last, path = _encode_long(v, matrix[0], stays_apart) if length > LONG_WORD else _encode_equal(v, matrix)
             row, at = np.nonzero(path)
             found = last[row, at]
             for r, p in zip(row[found == -2], at[found == -2]):
@@ -185,7 +228,7 @@ def encode_words(v: Vocabulary, data: np.ndarray, sizes: np.ndarray) -> tuple[np
             ids.append(found[found >= 0])
     word, place, ids = map(np.concatenate, (word, place, ids))
     order = np.lexsort((place, word))
-    return ids[order], np.searchsorted(word[order], np.arange(len(sizes) + 1))
+    return ids[order], np.searchsorted(word[order], parts_of)
 
 
 def _take_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
