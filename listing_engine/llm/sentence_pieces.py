@@ -35,6 +35,8 @@ _NEVER = np.int32(1 << 30)
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes of text whose words are looked up at once.
 PART_BYTES = 3 << 20
+#: Bytes of new words that are encoded together; more would take more memory than they save time.
+PASS_BYTES = 1 << 20
 #: Characters of a word from which on it is encoded by itself; few words share such a length.
 LONG_WORD = 64
 
@@ -266,8 +268,8 @@ class WordCodes:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """Piece ids of each text, for a few texts at a time.
 
-        All words that are new are encoded together, since few long passes cost less
-        than many short ones.  A text gets a leading space, as the vocabulary expects,
+        New words of all these texts are encoded together, since few long passes cost
+        less than many short ones.  A text gets a leading space, as the vocabulary expects,
         unless it is empty.
         """
         if len(self.hashes) > self.most:
@@ -286,9 +288,13 @@ class WordCodes:
             self.places = np.insert(self.places, at[unknown], len(self.hashes) + np.arange(len(first)))
             self.hashes = np.insert(self.hashes, at[unknown], distinct[unknown])
             parts.append((hashes, offsets))
-        ids, ends = encode_words(self.vocabulary, np.concatenate(new), np.concatenate(sizes))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
-        self.ids = np.concatenate([self.ids, ids])
+        new, sizes = np.concatenate(new), np.concatenate(sizes)
+        limits = np.cumsum(sizes)
+        for part in np.split(np.arange(len(sizes)), np.searchsorted(limits, np.arange(PASS_BYTES, len(new), PASS_BYTES))):
+            if len(part):
+                ids, ends = encode_words(self.vocabulary, new[limits[part[0]] - sizes[part[0]] : limits[part[-1]]], sizes[part])
+                self.ends = np.concatenate([self.ends, self.ends[-1] + ends[1:]])
+                self.ids = np.concatenate([self.ids, ids])
         for hashes, offsets in parts:
             word = self.places[np.searchsorted(self.hashes, hashes)]
             ids, totals = _take_ranges(self.ids, self.ends[word], self.ends[word + 1])
