@@ -1,4 +1,4 @@
-"""Figures about the market: how long listings stood there, and what a month looked like."""
+"""Figures about the market: how long homes stay there, and what a month looked like."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import slug
 from ..functions.times import utc_date_text
+from .extract import TOMBSTONE_STATUS
 from .history import KEY, consolidate_price, position
 from .refresh import is_active
 
@@ -71,3 +72,35 @@ def market_figures(obs: DataFrame) -> DataFrame:
             F.median(F.when(area > 0, price / area)).alias("median_price_per_m2"),
         )
     )
+
+
+def time_on_market(obs: DataFrame) -> DataFrame:
+    """How long homes stay listed, per offering and city: a survival curve over days.
+
+    A stay runs from a listing's first sighting on the market to the first one after its
+    last there.  If none follows, the home was still listed when last seen.  Such stays
+    count among those at risk up to their length, but not as gone, so that recent homes
+    don't make the market look faster than it is.
+
+    Returns one row per length at which a stay ended: how many lasted at least that long,
+    how many ended then, and the estimated share of homes listed for longer (Kaplan-Meier).
+    """
+    active = F.coalesce(is_active(F.col("status")), F.lit(False))
+    rows = obs.select(*KEY, position().alias("_pos"), "status", active.alias("_active"), "address_city", "property_type")
+    stays = rows.groupBy(*KEY).agg(
+        F.min(F.when(F.col("_active"), F.col("_pos"))).alias("_first"),
+        F.max(F.when(F.col("_active"), F.col("_pos"))).alias("_last"),
+        F.max_by(slug("address_city"), F.when(F.col("property_type").isNotNull(), F.col("_pos"))).alias("city"),
+    ).where("_first IS NOT NULL")
+    off_market = rows.where(~F.col("_active") & (F.col("status") != TOMBSTONE_STATUS)).select(*KEY, "_pos")
+    ends = off_market.join(stays.select(*KEY, "_last"), KEY).where("_pos > _last").groupBy(*KEY).agg(F.min("_pos").alias("_end"))
+    until = utc_date_text(F.coalesce("_end.at", "_last.at"))
+    by_length = (
+        stays.join(ends, KEY, "left")
+        .groupBy("offering_type", "city", F.date_diff(until, utc_date_text("_first.at")).alias("days"))
+        .agg(F.count("*").alias("_stays"), F.count("_end").alias("gone"))
+    )
+    group = Window.partitionBy("offering_type", "city")
+    by_length = by_length.withColumn("at_risk", F.sum("_stays").over(group.orderBy(F.desc("days")))).where("gone > 0")
+    share = F.product(1 - F.col("gone") / F.col("at_risk")).over(group.orderBy("days"))
+    return by_length.select("offering_type", "city", "days", "at_risk", "gone", share.alias("share_listed"))

@@ -23,6 +23,7 @@ from ..operators import migrate as M
 from ..operators import quality as Q
 from ..operators import refresh as R
 from ..operators.merge import MERGED_DETAIL_COLUMNS, merge_details
+from ..operators.merge_history import merged_dimension, merged_snapshots
 from ..schemas import DETAIL_FIELDS, OBSERVATION_DDL, QUEUE_COLUMNS
 from ..sources.files import rename
 from ..sources.sinks import read_csv, write_csv, write_quarantine, write_table
@@ -267,6 +268,21 @@ def migrate_legacy(legacy: DataFrame, details: DataFrame, target: str) -> dict[s
     return {"dimension": final["listings"], "snapshots": final["snapshots"], "report": report}
 
 
+def merge_histories(legacy: dict[str, DataFrame], stored: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Put a migrated history in front of the stored one and write both tables anew.
+
+    Both arguments hold a ``dimension`` and its ``snapshots``.  The results are the stored
+    tables of the folder ``target``; the dimension is written last and points into the
+    merged history.
+    """
+    spark = stored["snapshots"].sparkSession
+    history_path, dimension_path = table_path(target, "snapshot_history"), table_path(target, "listing_dim")
+    merged_snapshots(legacy["snapshots"], stored["snapshots"]).write.mode("errorifexists").parquet(history_path)
+    history = spark.read.parquet(history_path)
+    merged_dimension(legacy["dimension"], stored["dimension"], history).write.mode("errorifexists").parquet(dimension_path)
+    return {"dimension": spark.read.parquet(dimension_path), "snapshots": history}
+
+
 def delete_cascade_job(
     dimension: DataFrame, snapshots: DataFrame, queue: DataFrame, images: DataFrame,
     listing_keys: DataFrame, snapshot_ids: DataFrame, target: str,

@@ -244,7 +244,29 @@ SELECT s.offering_type, replace(lower(h.address_city), ' ', '-') AS city, s.mont
   median(CASE WHEN h.floor_area > 0 THEN CAST(price_value AS DOUBLE) / h.floor_area END) AS median_price_per_m2
 FROM s LEFT JOIN h USING (offering_type, listing_id, month) WHERE {ACTIVE} GROUP BY ALL"""
 
+TIME_ON_MARKET_SQL = f"""WITH o AS (
+  SELECT DISTINCT offering_type, listing_id, observed_at, seq, status, property_type, address_city,
+    coalesce({ACTIVE}, false) AS active FROM {VALID_OBS}),
+v AS (
+  SELECT *, lead(observed_at) OVER (PARTITION BY offering_type, listing_id ORDER BY observed_at, seq) AS following
+  FROM o WHERE status <> '[PARSE_FAILED]'),
+c AS (
+  SELECT offering_type, listing_id, replace(lower(address_city), ' ', '-') AS city FROM o WHERE property_type IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY offering_type, listing_id ORDER BY observed_at DESC, seq DESC) = 1),
+s AS (
+  SELECT offering_type, listing_id, following, coalesce(following, observed_at) AS until,
+    min(observed_at) OVER (PARTITION BY offering_type, listing_id) AS since FROM v WHERE active
+  QUALIFY row_number() OVER (PARTITION BY offering_type, listing_id ORDER BY observed_at DESC, seq DESC) = 1),
+l AS (
+  SELECT offering_type, city, count(*) AS stays, count(following) AS gone,
+    date_diff('day', CAST(timezone('UTC', since) AS DATE), CAST(timezone('UTC', until) AS DATE)) AS days
+  FROM s LEFT JOIN c USING (offering_type, listing_id) GROUP BY ALL),
+r AS (SELECT *, sum(stays) OVER (PARTITION BY offering_type, city ORDER BY days DESC) AS at_risk FROM l)
+SELECT offering_type, city, days, at_risk, gone,
+  product(1 - gone / at_risk) OVER (PARTITION BY offering_type, city ORDER BY days) AS share_listed FROM r WHERE gone > 0"""
+
 ORACLE_SQL: dict[str, str] = {
+    "time_on_market": TIME_ON_MARKET_SQL,
     "search_requests": SEARCH_REQUESTS_SQL,
     "stream_search_alerts": ALERTS_SQL,
     "market_report": MARKET_SQL,

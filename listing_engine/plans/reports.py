@@ -30,6 +30,7 @@ from ..operators import saved_searches as SS
 from ..operators import search as S
 from ..operators.fair_rent import expected_rents
 from ..operators.merge import merge_details
+from ..operators.retries import pages_to_retry
 from ..schemas import DETAIL_FIELDS, DIMENSION_COLUMNS, FLAT_BUY_COLUMNS, FLAT_RENT_COLUMNS, LISTING_COLUMNS, PAGE_SIZE
 from ..session import work_path
 from ..sources.captures import read_pages, read_responses
@@ -181,6 +182,12 @@ def detail_refs_report(spark: SparkSession, root: str, url_template: str = DETAI
     return I.detail_refs(I.dedup_listings(_listings(spark, root)), read_table(spark, root, "refresh_queue"), url_template)
 
 
+def retry_pages_report(spark: SparkSession, root: str, url_template: str = DETAIL_URL_TEMPLATE) -> DataFrame:
+    """Which detail pages have to be fetched again, and why?"""
+    captures = X.flag_bad_captures(_pages(spark, root)).select("offering_type", "listing_id", "captured_at", "seq", "capture_state")
+    return pages_to_retry(I.dedup_listings(_listings(spark, root)), stage(captures, "capture-states"), url_template)
+
+
 def expand_pages_report(spark: SparkSession, root: str, start: int = 1, end: int | None = None) -> DataFrame:
     """The pages and offsets each run's search covers, from its first counted capture."""
     first = I.first_captures(I.classify_responses(_responses(spark, root)))
@@ -444,6 +451,11 @@ def market_report(spark: SparkSession, root: str) -> DataFrame:
     return MK.market_figures(_valid_obs(spark, root))
 
 
+def time_on_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """How long do homes stay on the market in each city?"""
+    return MK.time_on_market(_valid_obs(spark, root))
+
+
 def pack_descriptions_report(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot descriptions packed for export."""
     return H.pack_descriptions(read_table(spark, root, "snapshot_history"))
@@ -567,6 +579,15 @@ def migrate_legacy_report(spark: SparkSession, root: str) -> DataFrame:
     return out["dimension"].select(*DIMENSION_COLUMNS)
 
 
+def merge_histories_report(spark: SparkSession, root: str) -> DataFrame:
+    """One continuous history per listing: the migrated legacy states, then the stored ones."""
+    legacy = J.migrate_legacy(
+        read_table(spark, root, "legacy_listings"), read_table(spark, root, "legacy_details"), work_path(spark, "migrated")
+    )
+    stored = {"dimension": read_table(spark, root, "listing_dim"), "snapshots": read_table(spark, root, "snapshot_history")}
+    return J.merge_histories(legacy, stored, work_path(spark, "merged"))["snapshots"]
+
+
 def check_constraints_report(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations of the stored tables."""
     return Q.check_constraints(

@@ -33,13 +33,16 @@ def read_folder_stream(spark: SparkSession, path: str, ddl: str, max_files: int
 
 
 def _batch_writer(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        listings = batch.where(F.col("_kind") == "listing").drop("_kind", "errors_text")
-        rejected = batch.where(F.col("_kind") == "rejected").select(
-            "run_id", "seq", "offering_type", "hit_pos", "errors_text"
+    def write(hits: DataFrame, batch_id: int) -> None:
+        # Kept for both writes, so that a body is decoded once.
+        hits = hits.persist()
+        listings = I.flatten_any(I.conform_listings(hits.where(F.col("valid"))))
+        rejected = hits.where(~F.col("valid")).select(
+            "run_id", "seq", "offering_type", "hit_pos", F.array_join("errors", ",").alias("errors_text")
         )
         listings.write.mode("overwrite").parquet(os.path.join(output, "listings", f"batch={batch_id}"))
         rejected.write.mode("overwrite").parquet(os.path.join(output, "rejected", f"batch={batch_id}"))
+        hits.unpersist()
     return write
 
 
@@ -49,13 +52,7 @@ def start_listing_stream(
     """Decode responses as they land into ``<output>/listings``; rejects to ``<output>/rejected``."""
     captures = decode_responses(read_folder_stream(spark, path, RESPONSES_DDL, max_files))
     hits = I.validate_hits(I.explode_parsed_hits(captures))
-    listings = I.flatten_any(I.conform_listings(hits.where(F.col("valid"))))
-    listings = listings.withColumn("_kind", F.lit("listing")).withColumn("errors_text", F.lit(None).cast("string"))
-    rejected = hits.where(~F.col("valid")).select(
-        "run_id", "seq", "offering_type", "hit_pos", F.array_join("errors", ",").alias("errors_text")
-    ).withColumn("_kind", F.lit("rejected"))
-    both = listings.unionByName(rejected, allowMissingColumns=True)
-    writer = both.writeStream.foreachBatch(_batch_writer(output)).option("checkpointLocation", checkpoint)
+    writer = hits.writeStream.foreachBatch(_batch_writer(output)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

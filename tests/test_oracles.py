@@ -11,6 +11,7 @@ REPORTS = {
     "search_requests": r.search_requests_report,
     "stream_search_alerts": r.stream_search_alerts_report,
     "market_report": r.market_report,
+    "time_on_market": r.time_on_market_report,
     "filter_area": r.filter_area_report,
     "filter_offering": r.filter_offering_report,
     "filter_price": r.filter_price_report,
