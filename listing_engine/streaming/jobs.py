@@ -23,9 +23,14 @@ from ..sources.captures import decode_responses
 from ..sources.files import child_names, is_dir
 
 
-def read_folder_stream(spark: SparkSession, path: str, ddl: str, max_files: int = 1) -> DataFrame:
-    """A Parquet folder (or one Parquet file) as a stream, oldest files first."""
-    reader = spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files)
+def read_folder_stream(spark: SparkSession, path: str, ddl: str, max_files: int | None = 1) -> DataFrame:
+    """A Parquet folder (or one Parquet file) as a stream, oldest files first.
+
+    A trigger takes up to ``max_files`` files, or with None all that have landed.
+    """
+    reader = spark.readStream.schema(ddl)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
@@ -47,7 +52,7 @@ def _batch_writer(output: str):
 
 
 def start_listing_stream(
-    spark: SparkSession, path: str, output: str, checkpoint: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, path: str, output: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Decode responses as they land into ``<output>/listings``; rejects to ``<output>/rejected``."""
     captures = decode_responses(read_folder_stream(spark, path, RESPONSES_DDL, max_files))
@@ -64,7 +69,7 @@ def read_listing_output(spark: SparkSession, output: str) -> DataFrame:
 
 def start_dedup_stream(
     spark: SparkSession, path: str, output: str, checkpoint: str, delay: str = "1 hour",
-    max_files: int = 1, available_now: bool = True,
+    max_files: int | None = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """One row per (run, offering, id) across micro-batches, state kept under a watermark.
 
@@ -154,7 +159,7 @@ def _history_writer(state: str, dimension_path: str, snapshots_path: str, width:
 
 def start_history_stream(
     spark: SparkSession, path: str, dimension_path: str, snapshots_path: str, state: str, checkpoint: str,
-    max_files: int = 1, available_now: bool = True, width: int = DEFAULT_CHUNK_WIDTH,
+    max_files: int | None = 1, available_now: bool = True, width: int = DEFAULT_CHUNK_WIDTH,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Apply an observation stream to history and dimension after each micro-batch.
