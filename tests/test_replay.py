@@ -1,5 +1,7 @@
 """Stored tables replayed as streams: any layout of files gives the same rows, in a few batches."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +39,12 @@ def test_parts_hold_every_row_once_and_in_order(spark):
 def test_dedup_stream_loses_no_run_of_an_earlier_file(spark, captures):
     rows = reports.stream_dedup_report(spark, captures).collect()
     assert sorted((r.run_id, r.id) for r in rows) == [(f"run-{i}", i) for i in range(1, 6)]
+
+
+def test_listing_stream_takes_many_files_in_few_batches(spark, captures, monkeypatch):
+    outputs = []
+    read = reports.STREAM.read_listing_output
+    monkeypatch.setattr(reports.STREAM, "read_listing_output", lambda spark, out: outputs.append(out) or read(spark, out))
+    assert sorted(r.seq for r in reports.stream_listings_report(spark, captures).collect()) == [1, 2, 3, 4, 5, 6]
+    folder = os.path.join(outputs[0].removeprefix("file:"), "listings")
+    assert len([n for n in os.listdir(folder) if n.startswith("batch=")]) == 3
