@@ -90,7 +90,7 @@ def start_dedup_stream(
     return writer.start()
 
 
-def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     out = []
     for name in child_names(spark, folder):
         if name.startswith("batch="):
@@ -122,7 +122,7 @@ def current_dimension(spark: SparkSession, state: str, dimension_path: str, befo
     The merge is a partial aggregation, so no listing's rows meet in one task.
     """
     def committed(folder):
-        return [b for b in _committed_batches(spark, os.path.join(state, folder)) if before is None or b < before]
+        return [b for b in committed_batches(spark, os.path.join(state, folder)) if before is None or b < before]
 
     fulls = committed("dimension_full")
     start = fulls[-1] if fulls else -1
@@ -146,7 +146,7 @@ def _history_writer(state: str, dimension_path: str, snapshots_path: str, width:
         snap_root = os.path.join(state, "snapshots")
         keys = batch.select(*KEY).where(F.col("listing_id").isNotNull()).distinct()
         dimension = current_dimension(spark, state, dimension_path, before=batch_id).join(keys, KEY, "left_semi")
-        appended_batches = [b for b in _committed_batches(spark, snap_root) if b < batch_id]
+        appended_batches = [b for b in committed_batches(spark, snap_root) if b < batch_id]
         snapshots = _stored_and_appended(spark, snapshots_path, snap_root, appended_batches).join(keys, KEY, "left_semi")
         upd = update_history(batch, dimension, snapshots, width=width, persist=False)
         upd.appended.write.mode("overwrite").parquet(os.path.join(snap_root, f"batch={batch_id}"))
@@ -184,5 +184,5 @@ def read_history_state(spark: SparkSession, state: str, dimension_path: str, sna
     """The latest dimension and all snapshots a history stream has committed."""
     dimension = current_dimension(spark, state, dimension_path)
     snap_root = os.path.join(state, "snapshots")
-    snapshots = _stored_and_appended(spark, snapshots_path, snap_root, _committed_batches(spark, snap_root))
+    snapshots = _stored_and_appended(spark, snapshots_path, snap_root, committed_batches(spark, snap_root))
     return dimension, snapshots

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from listing_engine.plans import reports
 from listing_engine.plans.tables import table_path
-from listing_engine.schemas import RESPONSES_DDL
+from listing_engine.schemas import RESPONSES_DDL, SAVED_SEARCHES_DDL
 from listing_engine.streaming.replay import parts_in_order
 
-from .helpers import body, hit, ts
+from .helpers import body, hit, observations, ts
 
 
 def store(df, root, name: str, order: str = "seq") -> None:
@@ -48,3 +48,20 @@ def test_listing_stream_takes_many_files_in_few_batches(spark, captures, monkeyp
     assert sorted(r.seq for r in reports.stream_listings_report(spark, captures).collect()) == [1, 2, 3, 4, 5, 6]
     folder = os.path.join(outputs[0].removeprefix("file:"), "listings")
     assert len([n for n in os.listdir(folder) if n.startswith("batch=")]) == 3
+
+
+@pytest.fixture
+def sightings(spark, tmp_path):
+    """Made-up sightings of two listings whose price changes, later ones in earlier files."""
+    common = {"offering_type": "rent", "property_type": "house", "type": "single"}
+    rows = [{**common, "listing_id": 1 + i % 2, "seq": i, "observed_at": ts(i), "rent_price": 1000.0 + i // 3} for i in range(1, 9)]
+    store(observations(spark, rows), tmp_path, "observations")
+    return str(tmp_path)
+
+
+def test_alerts_name_the_first_match_of_any_file(spark, sightings):
+    names = [part.split()[0] for part in SAVED_SEARCHES_DDL.split(", ")]
+    search = tuple({"search_id": 7, "offering_type": "rent"}.get(name) for name in names)
+    spark.createDataFrame([search], SAVED_SEARCHES_DDL).write.parquet(table_path(sightings, "saved_searches"))
+    rows = reports.stream_search_alerts_report(spark, sightings).collect()
+    assert sorted((r.search_id, r.listing_id, r.seq) for r in rows) == [(7, 1, 2), (7, 2, 1)]
