@@ -148,7 +148,7 @@ def _history_writer(state: str, dimension_path: str, snapshots_path: str, width:
         dimension = current_dimension(spark, state, dimension_path, before=batch_id).join(keys, KEY, "left_semi")
         appended_batches = [b for b in committed_batches(spark, snap_root) if b < batch_id]
         snapshots = _stored_and_appended(spark, snapshots_path, snap_root, appended_batches).join(keys, KEY, "left_semi")
-        upd = update_history(batch, dimension, snapshots, width=width, persist=False)
+        upd = update_history(batch, dimension, snapshots, width=width)
         upd.appended.write.mode("overwrite").parquet(os.path.join(snap_root, f"batch={batch_id}"))
         upd.dimension.write.mode("overwrite").parquet(os.path.join(state, "dimension", f"batch={batch_id}"))
         if batch_id % compact_every == compact_every - 1:

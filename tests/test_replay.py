@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_engine.plans import reports
-from listing_engine.plans.tables import table_path
-from listing_engine.schemas import RESPONSES_DDL, SAVED_SEARCHES_DDL
+from listing_engine.plans.history_jobs import update_history
+from listing_engine.plans.tables import read_table, table_path
+from listing_engine.schemas import DIMENSION_COLUMNS, RESPONSES_DDL, SAVED_SEARCHES_DDL
 from listing_engine.streaming.replay import parts_in_order
 
-from .helpers import body, hit, observations, ts
+from .helpers import body, empty_dimension, empty_snapshots, hit, observations, ts
 
 
 def store(df, root, name: str, order: str = "seq") -> None:
@@ -65,3 +66,12 @@ def test_alerts_name_the_first_match_of_any_file(spark, sightings):
     spark.createDataFrame([search], SAVED_SEARCHES_DDL).write.parquet(table_path(sightings, "saved_searches"))
     rows = reports.stream_search_alerts_report(spark, sightings).collect()
     assert sorted((r.search_id, r.listing_id, r.seq) for r in rows) == [(7, 1, 2), (7, 2, 1)]
+
+
+def test_history_stream_equals_the_batch_update_for_any_layout(spark, sightings):
+    empty_dimension(spark).write.parquet(table_path(sightings, "listing_dim"))
+    empty_snapshots(spark).write.parquet(table_path(sightings, "snapshot_history"))
+    streamed = reports.stream_history_report(spark, sightings)
+    batch = update_history(read_table(spark, sightings, "observations"), empty_dimension(spark), empty_snapshots(spark)).dimension
+    rows = lambda df: sorted(map(str, df.select(*DIMENSION_COLUMNS).collect()))
+    assert rows(streamed) == rows(batch) and len(rows(batch)) == 2
