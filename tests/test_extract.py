@@ -1,6 +1,10 @@
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from listing_engine.functions.numbers import clean_numeric
+from listing_engine.functions.pages import parse_page
 from listing_engine.operators import extract as X
 
 from .helpers import page_html, pages
@@ -113,3 +117,17 @@ def test_clean_text(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     (r,) = X.clean_text(df).collect()
     assert (r.balcony, r.energy_label, r.description, r.storage, r.parking) == ("Balcony", "A+", "many spaces here", None, "")
+
+
+def test_facts_of_many_pages_are_not_held_as_objects():
+    """Parsing eight times the pages takes nowhere near eight times the memory (made-up pages)."""
+    rows = "".join(f"<dt>Label {i}</dt><dd><span>value {i}</span></dd>" for i in range(20))
+    peaks = []
+    for n in (200, 1600):
+        batch = pa.array([page_html(features=rows)] * n)
+        tracemalloc.start()
+        facts = parse_page.func(batch)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(facts) == n and len(facts[n - 1]["features"]) == 20
+    assert peaks[1] < 2 * peaks[0]
