@@ -32,6 +32,17 @@ def listing_rows(obs: DataFrame) -> DataFrame:
     return obs.where(F.col("property_type").isNotNull())
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each of several equal rows once.
+
+    Rows are equal if ``seq`` and a digest of all columns are, so only those columns that
+    are read later travel in the shuffle.
+    """
+    # A digest skips NULLs; the flags tell which columns have none.
+    values = [x for c in rows.columns for x in (F.col(c), F.col(c).isNull())]
+    return rows.withColumn("_digest", F.xxhash64(*values)).dropDuplicates(["seq", "_digest"]).drop("_digest")
+
+
 def area_predicate(areas: Sequence[str], city: str = "address_city") -> Column:
     """The city, lower-cased with spaces as ``-``, equals one of the area slugs."""
     return slug(city).isin([python_slug(a) for a in areas])

@@ -68,3 +68,13 @@ def test_deep_pages_equal_shallow_ones(spark, sf001, monkeypatch):
     monkeypatch.setattr(S, "TOP_ROWS", 0)
     assert [S.page_results(rows, page).orderBy("rank").collect() for page in (1, 7, 10_000)] == want
     assert len(want[1]) == 15 and not want[2]
+
+
+def test_equal_rows_count_once_and_shuffle_only_what_is_read(spark):
+    """Made-up rows: two equal ones, and two that differ only in which price is missing."""
+    rows = spark.createDataFrame([(1, 5.0, None, "a"), (1, 5.0, None, "a"), (1, None, 5.0, "a"), (2, 5.0, None, "a")],
+                                 "seq long, rent_price double, asking_price double, description string")
+    distinct = S.distinct_rows(rows)
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, rows.distinct().collect()))
+    plan = distinct.select("seq", "rent_price")._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(rent_price" in plan and "first(description" not in plan
