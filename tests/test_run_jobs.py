@@ -2,8 +2,10 @@
 
 from listing_engine.operators.extract import run_summary
 from listing_engine.plans import jobs as J
+from listing_engine.plans.tables import DEFAULT_AS_OF
+from listing_engine.schemas import QUEUE_DDL
 from listing_engine.sources.captures import decode_responses
-from tests.helpers import body, hit, page_html, pages, responses
+from tests.helpers import body, empty_dimension, empty_snapshots, hit, page_html, pages, responses
 
 
 def test_run_summary_and_quarantine_markup(spark):
@@ -29,3 +31,12 @@ def test_runs_are_exported_under_their_own_areas(spark, tmp_path):
     assert rows[0].description == "\\N" and rows[0].balcony is None
     files = list((tmp_path / "listings").rglob("*.csv"))
     assert len(files) == 2 and all(f.read_text().startswith("offering_type,run_id") for f in files)
+
+
+def test_detail_run_decodes_its_responses_once(spark):
+    """One made-up listing with its page; what the run returns must not read the bodies again."""
+    queue = spark.createDataFrame([], QUEUE_DDL)
+    captures, captured = decode_responses(responses(spark, [body([hit(id=100)])])), pages(spark, [page_html(headline="")])
+    run = J.load_details(captures, captured, empty_dimension(spark), empty_snapshots(spark), queue, DEFAULT_AS_OF)
+    assert [r.city for r in run.quarantine.collect()] == ["Stad"]
+    assert "parse_json" not in run.quarantine._jdf.queryExecution().optimizedPlan().toString().lower()
