@@ -46,6 +46,15 @@ def test_validation_reasons_and_one_bad_hit_keeps_the_page(spark):
     assert got == {0: ["plot_area"], 1: [], 2: ["number_of_bedrooms"], 3: [], 4: ["energy_label"], 5: [], 6: ["agent"]}
 
 
+def test_checks_read_the_fields_of_a_hit_without_searching_it_again(spark):
+    hits = I.explode_parsed_hits(_decode(responses(spark, [body([hit()])])))
+    checked = I.validate_hits(hits.select("_v", *[c for c in hits.columns if c != "_v"])).select("errors")
+    # The plan may split the parsed hit into its fields, but reads it nowhere else.
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant_get(_v#" not in plan
+    assert [list(r.errors) for r in checked.collect()] == [[]]
+
+
 def test_flattening_defaults_first_agent_and_empty_arrays(spark):
     hits = [
         hit(id=1),
