@@ -1,10 +1,11 @@
+import gc
 import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from listing_engine.functions.numbers import clean_numeric
-from listing_engine.functions.pages import parse_page
+from listing_engine.functions.pages import page_facts, parse_page
 from listing_engine.operators import extract as X
 
 from .helpers import page_html, pages
@@ -131,3 +132,19 @@ def test_facts_of_many_pages_are_not_held_as_objects():
         tracemalloc.stop()
         assert len(facts) == n and len(facts[n - 1]["features"]) == 20
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_reading_a_page_leaves_nothing_to_the_garbage_collector():
+    html = "<title>Flat</title><style>b{}</style><dl><dt>Status<dd><span>Rented</span><dt>Term<dd>1 year</dl><p>a<br>b"
+    page_facts(html)
+    gc.collect()
+    gc.disable()
+    try:
+        facts = page_facts(html)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert facts["features"] == [
+        {"label": "Status", "span": "Rented", "deep_span": "Rented", "direct": "1 year"},
+        {"label": "Term", "span": None, "deep_span": None, "direct": "1 year"},
+    ]
