@@ -49,7 +49,7 @@ def update_history(
         # Change detection reads these rows in many branches, each pruned
         # differently; one written copy keeps them from re-running the scan,
         # the dedup shuffle and the digests once per branch.
-        hashed = stage(hashed, "digested")
+        hashed = stage(H.by_listing(hashed), "digested")
     changes = H.detect_changes(hashed, snapshots, dimension, on_revert, width)
     if persist:
         changes = stage(changes, "changes")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from listing_engine.operators import history as H
 from listing_engine.operators import refresh as R
+from listing_engine.plans import history_jobs
 from listing_engine.plans.history_jobs import update_history
 from listing_engine.plans.tables import read_table
 
@@ -127,3 +128,21 @@ def test_claim_includes_rows_due_exactly_now(spark):
     claimed, rest = R.claim_due(queue, as_of, limit=1)
     assert sorted((r.offering_type, r.listing_id) for r in claimed.collect()) == [("buy", 9), ("rent", 3)]
     assert sorted(r.listing_id for r in rest.collect()) == [4, 5]
+
+
+def test_digested_sightings_of_a_listing_are_written_side_by_side(spark, monkeypatch):
+    written = {}
+
+    def keep(df, name):
+        written[name] = df
+        return df
+
+    monkeypatch.setattr(history_jobs, "stage", keep)
+    rows = [{"listing_id": 1 + i % 7, "offering_type": "rent", "observed_at": ts(1 + i // 7), "seq": i + 1, "status": "Available"}
+            for i in range(70)]
+    update_history(observations(spark, rows), empty_dimension(spark), empty_snapshots(spark))
+    parts = written["digested"].select(F.spark_partition_id().alias("part"), "listing_id", "seq").collect()
+    assert len(parts) == 70
+    for part in {r.part for r in parts}:
+        found = [(r.listing_id, r.seq) for r in parts if r.part == part]
+        assert found == sorted(found)
