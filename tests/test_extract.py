@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from listing_engine.functions.numbers import clean_numeric
 from listing_engine.functions.pages import page_facts, parse_page
+from listing_engine.session import ARROW_ROWS_KEY
 from listing_engine.operators import extract as X
 
 from .helpers import page_html, pages
@@ -148,3 +149,14 @@ def test_reading_a_page_leaves_nothing_to_the_garbage_collector():
         {"label": "Status", "span": "Rented", "deep_span": "Rented", "direct": "1 year"},
         {"label": "Term", "span": None, "deep_span": None, "direct": "1 year"},
     ]
+
+
+def test_workers_are_sent_few_pages_at_once(spark):
+    before = spark.conf.get(ARROW_ROWS_KEY)
+    try:
+        for setting, expected in (("10000", "500"), ("0", "500"), ("100", "100")):
+            spark.conf.set(ARROW_ROWS_KEY, setting)
+            X.parse_pages(pages(spark, [page_html()]))
+            assert spark.conf.get(ARROW_ROWS_KEY) == expected
+    finally:
+        spark.conf.set(ARROW_ROWS_KEY, before)
