@@ -102,3 +102,10 @@ def test_json_export_round_trips_nested_listings(spark, sf001):
     back = reports.write_json_report(spark, sf001)
     assert back.schema.simpleString() == nested.schema.simpleString()
     assert back.exceptAll(nested).count() == 0 and nested.exceptAll(back).count() == 0
+
+
+def test_quarantine_folder_gets_one_file(spark, tmp_path):
+    rows = spark.range(200).selectExpr("'2024-01-02' AS date", "concat('Stad ', id % 3) AS city", "id AS listing_id", "'<p>x</p>' AS stripped")
+    write_quarantine(rows.repartition(6, "listing_id"), str(tmp_path / "q"))
+    assert len(list((tmp_path / "q").glob("date=*/city=*/*.parquet"))) == 3
+    assert read_quarantine(spark, str(tmp_path / "q")).count() == 200
