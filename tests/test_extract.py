@@ -1,11 +1,12 @@
 import gc
 import tracemalloc
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from listing_engine.functions.numbers import clean_numeric
-from listing_engine.functions.pages import page_facts, parse_page
+from listing_engine.functions.pages import _TreeBuilder, page_facts, parse_page
 from listing_engine.session import ARROW_ROWS_KEY
 from listing_engine.operators import extract as X
 
@@ -160,3 +161,16 @@ def test_workers_are_sent_few_pages_at_once(spark):
             assert spark.conf.get(ARROW_ROWS_KEY) == expected
     finally:
         spark.conf.set(ARROW_ROWS_KEY, before)
+
+
+def test_plain_tags_read_as_the_standard_parser_reads_them(monkeypatch):
+    """Made-up markup, plain and odd: the short way through plain tags changes no fact."""
+    htmls = [
+        page_html(), '<dl><dt>Status<dd><span class="a>b">Sold</span></dl><DIV Class=x>', "<dt>Term</dt ><dd>1<br/>2</dd>",
+        '<title>a <b>c</b></title><meta name="description" content="x &amp; y"><script>"<dt>A</dt>"</script><dt>B</dt>',
+        '<meta name="description" content="plain"><div data-headlessui-state="" class="listing-description-text"><p>One</p></div>',
+    ]
+    quick = [page_facts(html) for html in htmls]
+    monkeypatch.setattr(_TreeBuilder, "parse_starttag", HTMLParser.parse_starttag)
+    monkeypatch.setattr(_TreeBuilder, "parse_endtag", HTMLParser.parse_endtag)
+    assert quick == [page_facts(html) for html in htmls]
