@@ -174,3 +174,13 @@ def test_plain_tags_read_as_the_standard_parser_reads_them(monkeypatch):
     monkeypatch.setattr(_TreeBuilder, "parse_starttag", HTMLParser.parse_starttag)
     monkeypatch.setattr(_TreeBuilder, "parse_endtag", HTMLParser.parse_endtag)
     assert quick == [page_facts(html) for html in htmls]
+
+
+def test_page_outcomes_are_made_in_small_batches_too(spark):
+    before = spark.conf.get(ARROW_ROWS_KEY)
+    try:
+        spark.conf.set(ARROW_ROWS_KEY, "10000")
+        summary = X.run_summary(X.page_outcomes(pages(spark, [page_html()] * 3)))
+        assert spark.conf.get(ARROW_ROWS_KEY) == "500" and summary.count() == 1
+    finally:
+        spark.conf.set(ARROW_ROWS_KEY, before)
