@@ -87,50 +87,67 @@ class WordIds:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Words of a to z are the same to the model before and after the text is normalized.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words, self.parts = Codes(self._encode_words), Codes(self._encode_parts)
+        self.parts = Codes(self._encode_parts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as a part before the stops at their end, and the stops."""
         words = pc.ascii_lower(words)
         stems = pc.utf8_rtrim(words, characters=".,;:!?")
-        lettered = pc.utf8_is_alpha(stems)
-        stops = pc.if_else(lettered, pc.replace_substring_regex(words, r"(?s)^.*?([.,;:!?]*)$", r"\1"), "")
-        both = pa.concat_arrays([pc.if_else(lettered, stems, words), stops])
-        ids, ends = _take(*self.parts.ids_of(both), np.arange(len(both)).reshape(2, -1).T.ravel())
-        return ids, ends[::2]
+        stopped = pc.and_(pc.utf8_is_alpha(stems), pc.not_equal(stems, words))
+        stops = pc.replace_substring_regex(words.filter(stopped), r"(?s)^.*?([.,;:!?]*)$", r"\1")
+        both = pa.concat_arrays([pc.if_else(stopped, stems, words), stops])
+        # The stops of a word come right after its stem.
+        stopped = stopped.to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(1 + stopped))
+        order = np.empty(len(both), np.int64)
+        order[ends[:-1]] = np.arange(len(words))
+        order[ends[1:][stopped] - 1] = np.arange(len(words), len(both))
+        ids, part_ends = _take(*self.parts.ids_of(both), order)
+        return ids, part_ends[ends]
 
     def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode parts of words, those of letters many at a time: each ends with its only id that ends a word."""
-        lettered = pc.utf8_is_alpha(parts)
-        words = parts.filter(lettered).to_pylist()
-        ids = self._encode_all([" ".join(words[i : i + 50]) for i in range(0, len(words), 50)])[0]
+        """Encode parts of words, those of letters many at a time."""
+        plain, lettered = pc.ascii_is_alpha(parts), pc.utf8_is_alpha(parts)
+        kinds = np.where(plain, 0, np.where(lettered, 1, 2))
+        found = [
+            self._encode_lettered(self.plain, parts.filter(plain).to_pylist()),
+            self._encode_lettered(self.tokenizer, parts.filter(pa.array(kinds == 1)).to_pylist()),
+            _encode_all(self.tokenizer, parts.filter(pa.array(kinds == 2)).to_pylist()),
+        ]
+        ends = np.cumsum(np.concatenate([[0], *(np.diff(ends) for _, ends in found)]))
+        return _take(np.concatenate([ids for ids, _ in found]), ends, np.argsort(np.argsort(kinds, kind="stable")))
+
+    def _encode_lettered(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters in rows: each ends with its only id that ends a word."""
+        ids = _encode_all(tokenizer, [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)])[0]
         ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
-        if len(ends) != len(words) + 1:
-            ids, ends = self._encode_all(words)
-        other_ids, other_ends = self._encode_all(parts.filter(pc.invert(lettered)).to_pylist())
-        order = np.argsort(np.argsort(~lettered.to_numpy(zero_copy_only=False), kind="stable"))
-        return _take(np.concatenate([ids, other_ids]), np.concatenate([ends, ends[-1] + other_ends[1:]]), order)
-
-    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        return np.array(list(chain.from_iterable(encoded)), np.int32), np.cumsum([0, *map(len, encoded)])
+        return (ids, ends) if len(ends) == len(words) + 1 else _encode_all(self.tokenizer, words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins and ends; NULL counts as empty."""
-        if len(self.words.strings) > MOST_WORDS:
-            self.words.forget()
+        if len(self.parts.strings) > MOST_WORDS:
             self.parts.forget()
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-        ids, ends = self.words.ids_of(words.flatten())
+        coded = words.flatten().dictionary_encode()
+        ids, ends = _take(*self._encode_words(coded.dictionary), coded.indices.to_numpy())
         return ids, ends[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))]
 
 
+def _encode_all(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.array(list(chain.from_iterable(encoded)), np.int32), np.cumsum([0, *map(len, encoded)])
+
+
 def _take(values: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the given groups in a row, and where each begins and ends; group i lies between two of ``ends``."""
     sizes = ends[groups + 1] - ends[groups]

@@ -85,6 +85,22 @@ def test_ids_equal_the_tokenizers():
         assert got == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_only_words_beyond_a_to_z_are_normalized(monkeypatch):
+    encoder, normalized = packing.WordIds(default_tokenizer()), []
+    encode_all = packing._encode_all
+
+    def watched(tokenizer, texts):
+        if tokenizer is encoder.tokenizer:
+            normalized.extend(texts)
+        return encode_all(tokenizer, texts)
+
+    monkeypatch.setattr(packing, "_encode_all", watched)
+    text = "Plain words, élan and señora; then signs### &&&, x,### PLAIN! words"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(" ".join(normalized).split()) == {"élan", "señora", ",", ";", "!", "signs###", "&&&,", "x,###"}
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0
 
