@@ -146,3 +146,33 @@ def test_digested_sightings_of_a_listing_are_written_side_by_side(spark, monkeyp
     for part in {r.part for r in parts}:
         found = [(r.listing_id, r.seq) for r in parts if r.part == part]
         assert found == sorted(found)
+
+
+def digests_by_time(obs):
+    return H.history_rows(H.hash_rows(H.pack_details(H.consolidate_price(H.split_fields(H.chunks_by_time(obs))))))
+
+
+def test_stored_positions_do_not_shuffle_the_details_again(spark, capsys):
+    rows = [{"listing_id": 1, "offering_type": "rent", "observed_at": ts(1), "seq": 1, "status": "Available"}]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        changes = H.detect_changes(digests_by_time(observations(spark, rows)), empty_snapshots(spark), empty_dimension(spark), by_time=True)
+        changes.select("details_json", "change").explain("formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    exchanges = capsys.readouterr().out.split(") Exchange\n")[1:]
+    assert sum("details_json" in text.split("\n")[0] for text in exchanges) == 1
+
+
+def test_repeated_observations_add_no_snapshot(spark):
+    states = ["Available", "Rented", "Rented", "Available"]
+    rows = [{"listing_id": 1, "offering_type": "rent", "observed_at": ts(1 + i), "seq": i, "status": s} for i, s in enumerate(states)]
+    found = []
+    for times in (1, 3):
+        changes = H.detect_changes(digests_by_time(observations(spark, rows * times)), empty_snapshots(spark), empty_dimension(spark), by_time=True)
+        _, new = H.append_snapshots(empty_snapshots(spark), changes)
+        found.append([(r.version, r.status, r.snapshot_ts) for r in new.orderBy("version").collect()])
+    assert found[0] == found[1] and [x[1] for x in found[0]] == ["Available", "Rented", "Available"]
